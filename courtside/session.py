@@ -71,9 +71,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+    One job writes the rows; the returned frame reads them back, so later
+    actions neither recompute the plan nor depend on executors that may be
+    lost.  Used between the rounds of iterative jobs and wherever a value
+    computed once (such as a row id) must not be recomputed.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "courtside-lineage", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
