@@ -83,9 +83,9 @@ def quarter_lines(spark: SparkSession, data_dir: str, known_season_only: bool =
 
 
 def recode_shot_columns(df: DataFrame) -> DataFrame:
-    """Replace bucket labels and the shot type name by their recoded text."""
-    return df.withColumns({**{c: recode(c, m) for c, m in BUCKET_MAPS.items()},
-                           "attempt_type": recode("attempt_type", ATTEMPT_TYPE)})
+    """Replace bucket labels and the shot type name (those present) by their recoded text."""
+    maps = {**BUCKET_MAPS, "attempt_type": ATTEMPT_TYPE}
+    return df.withColumns({c: recode(c, m) for c, m in maps.items() if c in df.columns})
 
 
 def clean_shot_groups(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
