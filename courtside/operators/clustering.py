@@ -12,6 +12,7 @@ its centre, so exactly ``k`` clusters stay non-empty.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import StorageLevel
@@ -108,17 +109,25 @@ def total_sum_of_squares(df: DataFrame, cols: Sequence[str]) -> float:
     return float(row["n"]) * float(sum(row[f"v{i}"] or 0.0 for i in range(len(cols))))
 
 
-def elbow_curve(df: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int | None = None) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares of a local optimum for each ``k``."""
+def elbow_curve(df: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int | None = None,
+                parallel: int = 8) -> list[tuple[int, float]]:
+    """Within-cluster sum of squares of a local optimum for each ``k``.
+
+    The fits are independent, so up to ``parallel`` of them are submitted
+    as concurrent Spark jobs over the same persisted points; each fit is
+    seeded, so the curve does not depend on the interleaving.
+    """
     points = df.dropna(subset=list(cols)).select(*[F.col(f"`{c}`") for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
+
+    def cost_of(k: int) -> tuple[int, float]:
+        if k == 1:
+            return 1, total_sum_of_squares(points, cols)
+        return k, kmeans(points, cols, k, seed)[2]
+
     try:
-        for k in ks:
-            if k == 1:
-                out.append((1, total_sum_of_squares(points, cols)))
-            else:
-                _, _, cost = kmeans(points, cols, k, seed)
-                out.append((k, cost))
+        points.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            out = list(pool.map(cost_of, ks))
     finally:
         points.unpersist()
     return out
