@@ -28,7 +28,7 @@ from courtside.operators.features import minmax_scaler, minmax_value
 from courtside.operators.reshape import expand_counts
 from courtside.operators.sampling import split_exact
 from courtside.plans import seasons as P
-from courtside.plans.shots import LINE_KEY, SHOT_COLUMNS, clean_shot_groups
+from courtside.plans.shots import LINE_KEY, NAMES, SHOT_COLUMNS, clean_shot_groups
 from courtside.session import broadcast_if_small, cut_lineage, new_work_dir
 from courtside.sources import tables
 
@@ -51,7 +51,7 @@ def qualified_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.qualified_rows(seasons, kept).select("year", "player", "pos", "stat_id")
 
 
-def positioned_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def positioned_groups(spark: SparkSession, data_dir: str, names: tuple[str, ...] = NAMES) -> DataFrame:
     """Weighted regular-season shots joined with positions on (year, player).
 
     Every matching line gives its own rows (a total line and its stints
@@ -59,7 +59,7 @@ def positioned_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     The position side is size-checked and broadcast, so the hot shooter's
     rows are never shuffled for the join.
     """
-    groups = clean_shot_groups(spark, data_dir, extra=tuple(LINE_KEY)).where(
+    groups = clean_shot_groups(spark, data_dir, extra=tuple(LINE_KEY), names=names).where(
         F.col("season_type") == F.lit(REG_SEASON))
     pos = broadcast_if_small(qualified_positions(spark, data_dir).select(
         F.col("year").alias("_y"), F.col("player").alias("_p"), "pos", "stat_id"))
@@ -74,7 +74,7 @@ def model_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     or result are dropped.  ``pos_c`` is set when none of the other four
     positions is, so hybrid positions count as centres.
     """
-    g = positioned_groups(spark, data_dir)
+    g = positioned_groups(spark, data_dir, names=("player",))
     nums = {c: F.try_element_at(F.create_map(*[F.lit(x) for kv in RECODED[c].values() for x in (kv, kv)]),
                                 F.col(c)).cast("double")
             for c in RECODED}
@@ -215,7 +215,7 @@ def shots_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_make_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make rate of regular-season shots by position and recoded shot type."""
-    g = positioned_groups(spark, data_dir)
+    g = positioned_groups(spark, data_dir, names=("player",))
     made = F.col("result") == F.lit(MAKE)
     return (g.groupBy("pos", "attempt_type")
              .agg(F.sum("shots").alias("shots"),

@@ -47,17 +47,17 @@ def make_rate_table(groups: DataFrame, keys: list[str]) -> DataFrame:
 
 def make_rate_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of shots made by recoded shot type and closest-defender distance."""
-    return make_rate_table(clean_shot_groups(spark, data_dir), ["attempt_type", "close_def_dist"])
+    return make_rate_table(clean_shot_groups(spark, data_dir, names=()), ["attempt_type", "close_def_dist"])
 
 
 def defender_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make rate by season year, season type and closest-defender distance."""
-    return make_rate_table(clean_shot_groups(spark, data_dir), ["year", "season_type", "close_def_dist"])
+    return make_rate_table(clean_shot_groups(spark, data_dir, names=()), ["year", "season_type", "close_def_dist"])
 
 
 def player_season_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, makes and points by shot type per shooter, season year and type."""
-    g = clean_shot_groups(spark, data_dir)
+    g = clean_shot_groups(spark, data_dir, names=("player",))
     return (g.groupBy("player_id", "year", "season_type")
              .agg(F.max("player").alias("player"),
                   _weighted_count().alias("attempts"),
@@ -70,7 +70,7 @@ def player_season_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_shot_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts and the share of close twos, long twos and threes per team and season."""
-    g = clean_shot_groups(spark, data_dir)
+    g = clean_shot_groups(spark, data_dir, names=("team",))
     agg = (g.groupBy("team", "year", "season_type")
             .agg(_weighted_count().alias("attempts"),
                  _weighted_count(F.col("attempt_type") == "1").alias("_u10"),
@@ -84,7 +84,7 @@ def team_shot_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shot_clock_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per attempt by recoded shot-clock bucket and season type."""
-    g = clean_shot_groups(spark, data_dir)
+    g = clean_shot_groups(spark, data_dir, names=())
     return (g.groupBy("season_type", "shot_clock")
              .agg(_weighted_count().alias("attempts"), _points().alias("points"))
              .withColumn("points_per_attempt", F.col("points") / F.col("attempts")))
@@ -92,7 +92,7 @@ def shot_clock_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, makes, threes and points per game, quarter, team and opponent."""
-    g = clean_shot_groups(spark, data_dir)
+    g = clean_shot_groups(spark, data_dir, names=("team", "opponent"))
     return (g.groupBy("game_id", "quarter", "team", "opponent")
              .agg(_weighted_count().alias("attempts"),
                   _weighted_count(_is_make()).alias("makes"),
@@ -102,7 +102,7 @@ def game_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opponent_make_rate_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shots faced, makes allowed and make rate allowed per defending team, year and shot type."""
-    return make_rate_table(clean_shot_groups(spark, data_dir), ["opponent", "year", "attempt_type"])
+    return make_rate_table(clean_shot_groups(spark, data_dir, names=("opponent",)), ["opponent", "year", "attempt_type"])
 
 
 def approx_distinct_shooters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -111,7 +111,7 @@ def approx_distinct_shooters(spark: SparkSession, data_dir: str, rsd: float = 0.
     The sketch merges map-side, so the cost stays one pass however many
     shots a season holds; ``rsd`` is the target relative standard deviation.
     """
-    g = clean_shot_groups(spark, data_dir)
+    g = clean_shot_groups(spark, data_dir, names=())
     return (g.groupBy("year", "season_type")
              .agg(F.approx_count_distinct("player_id", rsd).alias("shooters")))
 

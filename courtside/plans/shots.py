@@ -24,6 +24,8 @@ from courtside.session import broadcast_if_small
 from courtside.sources import tables
 
 LINE_KEY = ["file_name", "line_no", "landed_at"]
+# Looked-up name columns: team and opponent from teams, player from players.
+NAMES = ("team", "opponent", "player")
 BUCKETS = list(BUCKET_MAPS)
 
 # Columns of a clean shot row, in output order.
@@ -52,34 +54,40 @@ def current_lines(buckets: DataFrame) -> DataFrame:
 
 
 def enriched_lines(lines: DataFrame, teams: DataFrame, players: DataFrame,
-                   known_season_only: bool = False) -> DataFrame:
+                   known_season_only: bool = False, names: tuple[str, ...] = NAMES) -> DataFrame:
     """Add year, season type and the team, opponent and player names.
 
     Lookups are the first-row deduplicated tables, size-checked and
     broadcast, so the hot player id and the team ids never shuffle the lines.
-    Unknown season types are dropped when ``known_season_only`` (the filter
-    sits on ``file_name`` and is evaluated before the joins).
+    Only the lookups named in ``names`` are joined: a report that does not
+    show names skips them.  Unknown season types are dropped when
+    ``known_season_only`` (the filter sits on ``file_name`` and is evaluated
+    before the joins).
     """
     out = lines.withColumn("year", season_year("file_name")).withColumn("season_type", season_type("file_name"))
     if known_season_only:
         out = out.where(F.col("season_type") != F.lit(UNKNOWN))
-    team_names = broadcast_if_small(first_teams(teams).select("team_id", "team_name"))
-    player_names = broadcast_if_small(first_players(players))
-    t = team_names.select(F.col("team_id").alias("_t_id"), F.col("team_name").alias("team"))
-    o = team_names.select(F.col("team_id").alias("_o_id"), F.col("team_name").alias("opponent"))
-    p = player_names.select(F.col("player_id").alias("_p_id"), F.col("player_name").alias("player"))
-    out = (out.join(t, F.col("team_id") == F.col("_t_id"), "left")
-              .join(o, F.col("opponent_team_id") == F.col("_o_id"), "left")
-              .join(p, F.col("player_id") == F.col("_p_id"), "left")
-              .withColumn("quarter", F.col("period")))
-    return out
-
-
-def quarter_lines(spark: SparkSession, data_dir: str, known_season_only: bool = False) -> DataFrame:
+    if "team" in names or "opponent" in names:
+        team_names = broadcast_if_small(first_teams(teams).select("team_id", "team_name"))
+        if "team" in names:
+            t = team_names.select(F.col("team_id").alias("_t_id"), F.col("team_name").alias("team"))
+            out = out.join(t, F.col("team_id") == F.col("_t_id"), "left").drop("_t_id")
+        if "opponent" in names:
+            o = team_names.select(F.col("team_id").alias("_o_id"), F.col("team_name").alias("opponent"))
+            out = out.join(o, F.col("opponent_team_id") == F.col("_o_id"), "left").drop("_o_id")
+    if "player" in names:
+        player_names = broadcast_if_small(first_players(players))
+        p = player_names.select(F.col("player_id").alias("_p_id"), F.col("player_name").alias("player"))
+        out = out.join(p, F.col("player_id") == F.col("_p_id"), "left").drop("_p_id")
+    return out.withColumn("quarter", F.col("period"))
+
+
+def quarter_lines(spark: SparkSession, data_dir: str, known_season_only: bool = False,
+                  names: tuple[str, ...] = NAMES) -> DataFrame:
     """Current export lines with season and names, counts and labels unchanged."""
     lines = current_lines(tables.shot_buckets(spark, data_dir))
     return enriched_lines(lines, tables.teams(spark, data_dir), tables.players(spark, data_dir),
-                          known_season_only)
+                          known_season_only, names)
 
 
 def recode_shot_columns(df: DataFrame) -> DataFrame:
@@ -88,16 +96,19 @@ def recode_shot_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({c: recode(c, m) for c, m in maps.items() if c in df.columns})
 
 
-def clean_shot_groups(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def clean_shot_groups(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (),
+                      names: tuple[str, ...] = NAMES) -> DataFrame:
     """Weighted clean shots: the clean shot columns plus ``shots``.
 
     Lines of unknown season type are left out.  ``extra`` carries further line
-    columns (such as the line key) for callers that need them.
+    columns (such as the line key) for callers that need them; ``names``
+    picks the looked-up name columns (the others are left out).
     """
-    enriched = quarter_lines(spark, data_dir, known_season_only=True)
-    keep = [c for c in SHOT_COLUMNS if c not in ("attempt_type", "result")] + list(extra)
+    enriched = quarter_lines(spark, data_dir, known_season_only=True, names=names)
+    cols = [c for c in SHOT_COLUMNS if c not in NAMES or c in names]
+    keep = [c for c in cols if c not in ("attempt_type", "result")] + list(extra)
     groups = shot_groups(enriched, keep=keep)
-    return recode_shot_columns(groups).select(*SHOT_COLUMNS, *extra, "shots")
+    return recode_shot_columns(groups).select(*cols, *extra, "shots")
 
 
 # --------------------------------------------------------------------------

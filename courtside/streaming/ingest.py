@@ -108,7 +108,7 @@ def clean_shots_transform(teams: DataFrame, players: DataFrame) -> Callable[[Dat
 def make_rate_transform(teams: DataFrame, players: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Lines -> per-file partial counts of shots and makes by shot type and defender distance."""
     def run(lines: DataFrame) -> DataFrame:
-        enriched = enriched_lines(lines, teams, players, known_season_only=True)
+        enriched = enriched_lines(lines, teams, players, known_season_only=True, names=())
         groups = recode_shot_columns(shot_groups(enriched, keep=["close_def_dist", FILE]))
         made = F.col("result") == F.lit(MAKE)
         return (groups.groupBy(FILE, "attempt_type", "close_def_dist")
