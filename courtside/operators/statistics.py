@@ -218,3 +218,37 @@ def cumulative_share(df: DataFrame, value: str, order_by: str, marks: Sequence[f
     for mk in marks:
         out = out.withColumn(f"reaches_{int(round(mk * 100))}", F.col("cumulative") >= F.lit(mk))
     return out
+
+
+def grid_counts(df: DataFrame, x: str, y: str, label: str, bins: int = 20) -> DataFrame:
+    """Counts of rows per label on an equal-width ``bins x bins`` grid of two columns.
+
+    The table behind a scatter plot coloured by cluster: each axis spans its
+    [min, max] (the maximum falls in the last bin; a zero range is widened by
+    0.5 each way).  Output: ``label, x_bin, y_bin, x_lower, x_upper, y_lower,
+    y_upper, count`` for the non-empty cells.
+    """
+    vals = df.select(F.col(f"`{label}`").alias("label"), as_value(F.col(f"`{x}`")).alias("x"),
+                     as_value(F.col(f"`{y}`")).alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    r = vals.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if r[0] is None:
+        return vals.select("label", F.lit(0).alias("x_bin"), F.lit(0).alias("y_bin"), F.lit(0.0).alias("x_lower"),
+                           F.lit(0.0).alias("x_upper"), F.lit(0.0).alias("y_lower"), F.lit(0.0).alias("y_upper"),
+                           F.lit(0).cast("bigint").alias("count")).where(F.lit(False))
+    edges = []
+    for lo, hi in ((r[0], r[1]), (r[2], r[3])):
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        edges.append((lo, (hi - lo) / bins))
+
+    def bin_of(c: str, lo: float, width: float):
+        return F.least(F.lit(bins), F.floor((F.col(c) - F.lit(lo)) / F.lit(width)).cast("int") + 1)
+
+    (xl, xw), (yl, yw) = edges
+    cells = (vals.select("label", bin_of("x", xl, xw).alias("x_bin"), bin_of("y", yl, yw).alias("y_bin"))
+                 .groupBy("label", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("count")))
+    return cells.select(
+        F.col("label").alias(label), "x_bin", "y_bin",
+        (F.lit(xl) + (F.col("x_bin") - 1) * F.lit(xw)).alias("x_lower"), (F.lit(xl) + F.col("x_bin") * F.lit(xw)).alias("x_upper"),
+        (F.lit(yl) + (F.col("y_bin") - 1) * F.lit(yw)).alias("y_lower"), (F.lit(yl) + F.col("y_bin") * F.lit(yw)).alias("y_upper"),
+        "count")

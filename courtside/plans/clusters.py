@@ -18,6 +18,7 @@ from courtside.operators.clustering import elbow_curve, kmeans
 from courtside.operators.features import standardize
 from courtside.operators.hierarchy import cut_tree, dendrogram_table as tree_nodes, ward_linkage as build_ward
 from courtside.operators.relational import complete, reattach_columns
+from courtside.operators.statistics import grid_counts
 from courtside.plans import seasons as P
 from courtside.session import cut_lineage, new_work_dir
 from courtside.sources import tables
@@ -36,6 +37,7 @@ AVERAGES_FROM_SEASON = 2013
 AVERAGES_K = 8
 AVERAGES_K_RANGE = range(1, 11)
 AVERAGES_SEED = 1123
+GRID_BINS = 20
 
 
 def _elbow_table(spark: SparkSession, curve: list[tuple[int, float]]) -> DataFrame:
@@ -105,6 +107,29 @@ def cluster_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("cluster").cast("int"))
 
 
+def pca_cluster_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
+    """Qualified lines per k=5 cluster on a grid of the first two component scores.
+
+    The table behind the study's scatter of PC1 against PC2 coloured by cluster.
+    """
+    pts, cols = P.pca_points(spark, data_dir)
+    labelled, _, _ = kmeans(cut_lineage(pts), cols, PCA_CLUSTERS, seed=PCA_SEED)
+    return grid_counts(labelled.withColumn("cluster", F.col("cluster").cast("int")), "pc1", "pc2", "cluster", bins)
+
+
+def season_cluster_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
+    """Recent season-average rows per k=8 cluster on grids of points/assists and offensive/defensive rebounds.
+
+    The tables behind the first study's two scatter plots, tagged by ``plot``.
+    """
+    rows = cut_lineage(recent_averages(spark, data_dir))
+    labelled, _, _ = kmeans(rows, AVERAGE_FEATURES, AVERAGES_K, seed=AVERAGES_SEED)
+    labelled = cut_lineage(labelled.withColumn("cluster", F.col("cluster").cast("int")))
+    a = grid_counts(labelled, "pts", "ast", "cluster", bins).withColumn("plot", F.lit("pts_ast"))
+    b = grid_counts(labelled, "oreb", "dreb", "cluster", bins).withColumn("plot", F.lit("oreb_dreb"))
+    return a.unionByName(b).select("plot", *[c for c in a.columns if c != "plot"])
+
+
 def recent_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season averages from 2013 on with every feature present; repeated rows stay."""
     df = tables.season_averages(spark, data_dir).where(F.col("season") >= AVERAGES_FROM_SEASON)

@@ -305,3 +305,61 @@ def model_shot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole classifier study; returns its evaluation metrics."""
     paths = run_model(spark, data_dir, new_work_dir(spark, "shot-model"))
     return spark.read.parquet(paths["metrics"])
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the queries that SQL can state exactly.
+# --------------------------------------------------------------------------
+
+def _number_sql(col: str) -> str:
+    values = ", ".join(f"'{v}'" for v in RECODED[col].values())
+    return f"CASE WHEN {col} IN ({values}) THEN CAST({col} AS DOUBLE) END"
+
+
+def _positioned_sql() -> str:
+    from courtside.plans.seasons import SCREEN_SQL
+    from courtside.plans.shots import CLEAN_SHOT_GROUPS_SQL
+    return CLEAN_SHOT_GROUPS_SQL + ", " + SCREEN_SQL + """,
+positioned AS (
+  SELECT g.*, q.pos FROM clean_groups g
+  LEFT JOIN qualified q ON g.year = q.year AND g.player = q.player
+  WHERE g.season_type = 'Reg Season'
+)"""
+
+
+SHOTS_WITH_POSITION_SQL = _positioned_sql() + """
+SELECT year, team, opponent, player, player_id, game_id, quarter, close_def_dist, shot_clock, touch_time,
+       dribble_range, attempt_type, result, pos
+FROM positioned, range(shots)
+"""
+
+POSITION_MAKE_RATES_SQL = _positioned_sql() + """
+SELECT pos, attempt_type, sum(shots) AS shots, coalesce(sum(CASE WHEN result = 'Make' THEN shots END), 0) AS makes,
+       coalesce(sum(CASE WHEN result = 'Make' THEN shots END), 0) / sum(shots) AS make_rate
+FROM positioned GROUP BY pos, attempt_type
+"""
+
+_MODEL_ROWS_SQL = _positioned_sql() + f""",
+model_rows AS (
+  SELECT quarter, {_number_sql('close_def_dist')} AS close_def_dist, {_number_sql('shot_clock')} AS shot_clock,
+         {_number_sql('touch_time')} AS touch_time, {_number_sql('dribble_range')} AS dribble_range,
+         {_number_sql('attempt_type')} AS attempt_type, pos, result = 'Make' AS make, shots
+  FROM positioned
+),
+kept_rows AS (
+  SELECT * FROM model_rows
+  WHERE quarter IS NOT NULL AND close_def_dist IS NOT NULL AND shot_clock IS NOT NULL AND touch_time IS NOT NULL
+    AND dribble_range IS NOT NULL AND attempt_type IS NOT NULL AND pos IS NOT NULL AND make IS NOT NULL
+)"""
+
+ONE_HOT_SHOT_FEATURES_SQL = _MODEL_ROWS_SQL + """
+SELECT quarter, close_def_dist, shot_clock, touch_time, dribble_range, attempt_type, pos,
+       NOT (pos IN ('PF', 'PG', 'SF', 'SG')) AS pos_c, pos = 'PF' AS pos_pf, pos = 'PG' AS pos_pg,
+       pos = 'SF' AS pos_sf, pos = 'SG' AS pos_sg, make, sum(shots) AS rows
+FROM kept_rows GROUP BY ALL
+"""
+
+MINMAX_SHOT_FEATURES_SQL = _MODEL_ROWS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, 0.0 AS scaled_low, "
+    f"CASE WHEN min({c}) = max({c}) THEN 0.0 ELSE 1.0 END AS scaled_high FROM kept_rows"
+    for c in NUMERIC)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtside.plans import cleaning, quality, reports, seasons
+from courtside.plans import cleaning, model, names, quality, reports, seasons
 from courtside.streaming import ingest
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
@@ -40,6 +40,11 @@ CASES = [
     (seasons.per_histogram, seasons.PER_HISTOGRAM_SQL),
     (seasons.standardize_features, seasons.STANDARDIZE_FEATURES_SQL),
     (seasons.feature_box_stats, seasons.FEATURE_BOX_STATS_SQL),
+    (names.player_page_urls, names.PLAYER_PAGE_URLS_SQL),
+    (model.shots_with_position, model.SHOTS_WITH_POSITION_SQL),
+    (model.position_make_rates, model.POSITION_MAKE_RATES_SQL),
+    (model.one_hot_shot_features, model.ONE_HOT_SHOT_FEATURES_SQL),
+    (model.minmax_shot_features, model.MINMAX_SHOT_FEATURES_SQL),
 ]
 
 

@@ -98,3 +98,11 @@ def test_pca_matches_numpy_eigh_and_scores_are_centred(spark):
     assert np.allclose(scores[["pc1", "pc2", "pc3"]].var(ddof=0).to_numpy(), vals[:3], rtol=1e-8)
     for comp in fit.components:
         assert comp[np.argmax(np.abs(comp))] > 0
+
+
+def test_grid_counts_cover_every_row(spark):
+    from courtside.operators.statistics import grid_counts
+    df = spark.createDataFrame([(1, 0.0, 0.0), (1, 10.0, 10.0), (2, 5.0, 0.0), (2, 5.0, 0.0)],
+                               "c int, x double, y double")
+    got = {(r["c"], r["x_bin"], r["y_bin"]): r["count"] for r in grid_counts(df, "x", "y", "c", 2).collect()}
+    assert got == {(1, 1, 1): 1, (1, 2, 2): 1, (2, 2, 1): 2}
