@@ -108,11 +108,16 @@ def _scaled_vector(df: DataFrame, scaler: dict) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> ModelRun:
-    """Fit the scaler over all model rows, then split them 80/20."""
-    rows = cut_lineage(model_groups(spark, data_dir))
+    """Fit the scaler over all model rows, then split them 80/20.
+
+    Shots with the same feature vector and label are interchangeable, so the
+    rows are first collapsed to one weighted row per vector and label; the
+    split then draws each shot's key from (vector, label, repeat number).
+    Membership is a pure function of the data and the seed.
+    """
+    rows = cut_lineage(model_groups(spark, data_dir).groupBy(*ONE_HOT_COLUMNS).agg(F.sum("w").alias("w")))
     scaler = minmax_scaler(rows, NUMERIC, weight="w")
-    identity = [*LINE_KEY, "attempt_type", "result", "stat_id"]
-    test, train, n, n_test = split_exact(rows, identity, ONE_HOT_COLUMNS, TEST_FRACTION, SPLIT_SEED, "w")
+    test, train, n, n_test = split_exact(rows, ONE_HOT_COLUMNS, ONE_HOT_COLUMNS, TEST_FRACTION, SPLIT_SEED, "w")
     return ModelRun(n, n_test, scaler, cut_lineage(train), cut_lineage(test))
 
 

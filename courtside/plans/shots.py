@@ -53,22 +53,38 @@ def current_lines(buckets: DataFrame) -> DataFrame:
     return latest_delivery(buckets, "file_name", "landed_at")
 
 
-def enriched_lines(lines: DataFrame, teams: DataFrame, players: DataFrame,
-                   known_season_only: bool = False, names: tuple[str, ...] = NAMES) -> DataFrame:
+def name_lookups(teams: DataFrame, players: DataFrame, names: tuple[str, ...] = NAMES) -> tuple:
+    """First-row team and player name lookups, size-checked for broadcast once.
+
+    Returns ``(team_id, team_name)`` and ``(player_id, player_name)`` frames
+    (``None`` for a lookup not needed by ``names``); a streaming job builds
+    them once and reuses them for every micro-batch.
+    """
+    team_names = player_names = None
+    if "team" in names or "opponent" in names:
+        team_names = broadcast_if_small(first_teams(teams).select("team_id", "team_name"))
+    if "player" in names:
+        player_names = broadcast_if_small(first_players(players))
+    return team_names, player_names
+
+
+def enriched_lines(lines: DataFrame, teams: DataFrame | None, players: DataFrame | None,
+                   known_season_only: bool = False, names: tuple[str, ...] = NAMES,
+                   lookups: tuple | None = None) -> DataFrame:
     """Add year, season type and the team, opponent and player names.
 
     Lookups are the first-row deduplicated tables, size-checked and
     broadcast, so the hot player id and the team ids never shuffle the lines.
     Only the lookups named in ``names`` are joined: a report that does not
-    show names skips them.  Unknown season types are dropped when
+    show names skips them.  ``lookups`` passes prepared :func:`name_lookups`.  Unknown season types are dropped when
     ``known_season_only`` (the filter sits on ``file_name`` and is evaluated
     before the joins).
     """
     out = lines.withColumn("year", season_year("file_name")).withColumn("season_type", season_type("file_name"))
     if known_season_only:
         out = out.where(F.col("season_type") != F.lit(UNKNOWN))
+    team_names, player_names = lookups if lookups is not None else name_lookups(teams, players, names)
     if "team" in names or "opponent" in names:
-        team_names = broadcast_if_small(first_teams(teams).select("team_id", "team_name"))
         if "team" in names:
             t = team_names.select(F.col("team_id").alias("_t_id"), F.col("team_name").alias("team"))
             out = out.join(t, F.col("team_id") == F.col("_t_id"), "left").drop("_t_id")
@@ -76,7 +92,6 @@ def enriched_lines(lines: DataFrame, teams: DataFrame, players: DataFrame,
             o = team_names.select(F.col("team_id").alias("_o_id"), F.col("team_name").alias("opponent"))
             out = out.join(o, F.col("opponent_team_id") == F.col("_o_id"), "left").drop("_o_id")
     if "player" in names:
-        player_names = broadcast_if_small(first_players(players))
         p = player_names.select(F.col("player_id").alias("_p_id"), F.col("player_name").alias("player"))
         out = out.join(p, F.col("player_id") == F.col("_p_id"), "left").drop("_p_id")
     return out.withColumn("quarter", F.col("period"))

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.functions.labels import MAKE
 from courtside.operators.reshape import expand_counts, shot_groups
-from courtside.plans.shots import SHOT_COLUMNS, enriched_lines, first_players, recode_shot_columns
+from courtside.plans.shots import SHOT_COLUMNS, enriched_lines, first_players, name_lookups, recode_shot_columns
 from courtside.session import broadcast_if_small
 from courtside.sources import tables
 
@@ -39,7 +39,7 @@ FILE = "file_name"
 PART = "source_file"
 
 
-def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
+def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
     """A stream of export lines from files landing under ``landing`` (a folder or glob)."""
     return (spark.readStream.schema(tables.SHOT_BUCKETS)
                  .option("maxFilesPerTrigger", files_per_batch)
@@ -82,7 +82,7 @@ class ReplaceByFileSink:
 
 
 def start_replace_by_file(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                          transform: Callable[[DataFrame], DataFrame], files_per_batch: int = 4,
+                          transform: Callable[[DataFrame], DataFrame], files_per_batch: int = 8,
                           available_now: bool = True) -> tuple[StreamingQuery, ReplaceByFileSink]:
     sink = ReplaceByFileSink(out_dir, transform)
     writer = (export_line_stream(spark, landing, files_per_batch).writeStream
@@ -97,8 +97,10 @@ def start_replace_by_file(spark: SparkSession, landing: str, out_dir: str, check
 
 def clean_shots_transform(teams: DataFrame, players: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Lines -> clean shot rows (known season types, names, recoded buckets), one row per shot."""
+    lookups = name_lookups(teams, players)
+
     def run(lines: DataFrame) -> DataFrame:
-        enriched = enriched_lines(lines, teams, players, known_season_only=True)
+        enriched = enriched_lines(lines, None, None, known_season_only=True, lookups=lookups)
         keep = [c for c in SHOT_COLUMNS if c not in ("attempt_type", "result")] + [FILE]
         groups = recode_shot_columns(shot_groups(enriched, keep=keep))
         return expand_counts(groups).select(*SHOT_COLUMNS, FILE)
@@ -108,7 +110,7 @@ def clean_shots_transform(teams: DataFrame, players: DataFrame) -> Callable[[Dat
 def make_rate_transform(teams: DataFrame, players: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Lines -> per-file partial counts of shots and makes by shot type and defender distance."""
     def run(lines: DataFrame) -> DataFrame:
-        enriched = enriched_lines(lines, teams, players, known_season_only=True, names=())
+        enriched = enriched_lines(lines, None, None, known_season_only=True, names=(), lookups=(None, None))
         groups = recode_shot_columns(shot_groups(enriched, keep=["close_def_dist", FILE]))
         made = F.col("result") == F.lit(MAKE)
         return (groups.groupBy(FILE, "attempt_type", "close_def_dist")
@@ -119,13 +121,13 @@ def make_rate_transform(teams: DataFrame, players: DataFrame) -> Callable[[DataF
 
 def missing_ids_transform(players: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Lines -> per-file shots of shooter ids the player lookup cannot name."""
-    named = first_players(players).where(F.col("player_name").isNotNull()).select("player_id")
+    named = broadcast_if_small(first_players(players).where(F.col("player_name").isNotNull()).select("player_id"))
 
     def run(lines: DataFrame) -> DataFrame:
         groups = shot_groups(lines.where(F.col("player_id").isNotNull()), keep=["player_id", "landed_at", FILE])
         per_id = groups.groupBy(FILE, "player_id").agg(F.sum("shots").alias("shots"),
                                                        F.min("landed_at").alias("landed_at"))
-        return per_id.join(broadcast_if_small(named), "player_id", "left_anti")
+        return per_id.join(named, "player_id", "left_anti")
     return run
 
 
@@ -134,7 +136,7 @@ def missing_ids_transform(players: DataFrame) -> Callable[[DataFrame], DataFrame
 # --------------------------------------------------------------------------
 
 def run_shot_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: str, checkpoint: str,
-                    files_per_batch: int = 4) -> DataFrame:
+                    files_per_batch: int = 8) -> DataFrame:
     """Stream export files into the clean shot table; returns the shots stored so far."""
     transform = clean_shots_transform(tables.teams(spark, data_dir), tables.players(spark, data_dir))
     query, sink = start_replace_by_file(spark, landing, out_dir, checkpoint, transform, files_per_batch)
@@ -143,7 +145,7 @@ def run_shot_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: s
 
 
 def run_make_rate_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: str, checkpoint: str,
-                         files_per_batch: int = 4) -> DataFrame:
+                         files_per_batch: int = 8) -> DataFrame:
     """Stream per-file make counts; returns the current make rate by shot type and distance."""
     transform = make_rate_transform(tables.teams(spark, data_dir), tables.players(spark, data_dir))
     query, sink = start_replace_by_file(spark, landing, out_dir, checkpoint, transform, files_per_batch)
@@ -154,7 +156,7 @@ def run_make_rate_stream(spark: SparkSession, data_dir: str, landing: str, out_d
 
 
 def run_missing_ids_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: str, checkpoint: str,
-                           files_per_batch: int = 4) -> DataFrame:
+                           files_per_batch: int = 8) -> DataFrame:
     """Stream per-file unnamed shooters; returns ids with their shots and first landing time."""
     transform = missing_ids_transform(tables.players(spark, data_dir))
     query, sink = start_replace_by_file(spark, landing, out_dir, checkpoint, transform, files_per_batch)
@@ -164,7 +166,7 @@ def run_missing_ids_stream(spark: SparkSession, data_dir: str, landing: str, out
 
 
 def run_landed_lines_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 4) -> DataFrame:
+                            files_per_batch: int = 8) -> DataFrame:
     """Daily windowed counts of landed lines per delivery; returns lines, files and deliveries per day."""
     updates = os.path.join(out_dir, "updates")
 
