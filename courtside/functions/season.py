@@ -2,8 +2,8 @@
 
 Export files are named ``<yyyy-yy>_<reg|po>_<name>.csv``.  The year is the last
 ``-`` piece of the text before the first ``_``, prefixed with ``20`` (so the
-century is fixed: ``1998-99`` reads as 2099, as the original exports were
-labelled).  The season type is found by a case-sensitive substring test.
+century is fixed: ``1998-99`` reads as 2099, the exports' own convention).
+The season type is found by a case-sensitive substring test.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Fitting returns a handful of numbers to the driver (a variance or a min and
 max per column); applying them is a projection with literals, which stays in
 generated code.  Population statistics are used throughout (a constant column
-scales to 0), matching the study's screening and scaling.
+scales to 0).
 """
 
 from __future__ import annotations

@@ -150,7 +150,7 @@ def merged_season_export(spark: SparkSession, data_dir: str, kind: str = REG_SEA
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the queries above, used by the tests.
+# Equivalent SQL (DuckDB dialect) for the queries above, used by the tests.
 # --------------------------------------------------------------------------
 
 EXPAND_ATTEMPTS_SQL = "WITH " + S.SHOT_GROUPS_SQL + """

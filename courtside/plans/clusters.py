@@ -1,9 +1,9 @@
 """Clustering jobs: k-means and Ward on player seasons, k-means on season averages.
 
-The advanced study (``cluster_player_seasons``) screens features, keeps
+The player clustering job (``cluster_player_seasons``) screens features, keeps
 qualified lines, standardises, projects on 7 principal components, builds the
 Ward tree and cuts it at height 50; those labels are the exported clusters.
-The first study (``explore_season_clusters``) runs k-means with k=8 on recent
+The season-average job (``explore_season_clusters``) runs k-means with k=8 on recent
 season averages, after an elbow curve on standardised values.
 """
 
@@ -30,7 +30,7 @@ PCA_CLUSTERS = 5
 # Finish the Ward tree in one task once this many clusters remain.
 WARD_LOCAL_LIMIT = 512
 
-# Season-average features of the first study, fitted unscaled.
+# Season-average features clustered by the season-average job, fitted unscaled.
 AVERAGE_FEATURES = ["age", "gp", "gs", "min", "fgm", "fga", "fg_pct", "fg3m", "fg3a", "fg3_pct",
                     "ftm", "fta", "ft_pct"]
 AVERAGES_FROM_SEASON = 2013
@@ -84,7 +84,7 @@ def dendrogram_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_player_clustering(spark: SparkSession, data_dir: str, out_dir: str,
                           local_limit: int = WARD_LOCAL_LIMIT) -> dict[str, str]:
-    """The whole advanced clustering study; writes screens and the labelled lines."""
+    """The whole player clustering job; writes screens and the labelled lines."""
     paths = {name: os.path.join(out_dir, name)
              for name in ("collinearity_counts", "variance_screen", "player_clusters")}
     P.collinearity_counts(spark, data_dir).write.mode("overwrite").parquet(paths["collinearity_counts"])
@@ -100,7 +100,7 @@ def run_player_clustering(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def cluster_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole advanced clustering study; returns the exported labels with descriptive columns."""
+    """Whole player clustering job; returns the exported labels with descriptive columns."""
     paths = run_player_clustering(spark, data_dir, new_work_dir(spark, "player-clusters"))
     out = spark.read.option("header", True).option("inferSchema", False).csv(paths["player_clusters"])
     return out.select(F.col("stat_id").cast("long"), "player", F.col("year").cast("long"), "team", "pos",
@@ -110,7 +110,7 @@ def cluster_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_cluster_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
     """Qualified lines per k=5 cluster on a grid of the first two component scores.
 
-    The table behind the study's scatter of PC1 against PC2 coloured by cluster.
+    The table behind a scatter of PC1 against PC2 coloured by cluster.
     """
     pts, cols = P.pca_points(spark, data_dir)
     labelled, _, _ = kmeans(cut_lineage(pts), cols, PCA_CLUSTERS, seed=PCA_SEED)
@@ -120,7 +120,7 @@ def pca_cluster_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS)
 def season_cluster_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
     """Recent season-average rows per k=8 cluster on grids of points/assists and offensive/defensive rebounds.
 
-    The tables behind the first study's two scatter plots, tagged by ``plot``.
+    The tables behind the two season-average scatter plots, tagged by ``plot``.
     """
     rows = cut_lineage(recent_averages(spark, data_dir))
     labelled, _, _ = kmeans(rows, AVERAGE_FEATURES, AVERAGES_K, seed=AVERAGES_SEED)
@@ -143,7 +143,7 @@ def elbow_curve_season_averages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_season_exploration(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """The first clustering study: elbow curve on standardised values, k=8 on unscaled values."""
+    """The season-average job: elbow curve on standardised values, k=8 on unscaled values."""
     paths = {"elbow": os.path.join(out_dir, "elbow"), "clusters": os.path.join(out_dir, "season_clusters")}
     elbow_curve_season_averages(spark, data_dir).write.mode("overwrite").parquet(paths["elbow"])
     rows = cut_lineage(recent_averages(spark, data_dir))
@@ -153,7 +153,7 @@ def run_season_exploration(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def explore_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole first clustering study; returns every kept row with its k=8 cluster."""
+    """Whole season-average job; returns every kept row with its k=8 cluster."""
     paths = run_season_exploration(spark, data_dir, new_work_dir(spark, "season-clusters"))
     return spark.read.parquet(paths["clusters"]).select(
         "player_id", "season", "team_abbr", "pts", "ast", "oreb", "dreb", "cluster")

@@ -288,7 +288,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_model(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """The whole classifier study: write test predictions, confusion, report, importances and metrics."""
+    """The whole classifier job: write test predictions, confusion, report, importances and metrics."""
     run = fitted(spark, data_dir)
     pred = cut_lineage(predictions(run))
     conf = cut_lineage(confusion(pred))
@@ -307,13 +307,13 @@ def run_model(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str
 
 
 def model_shot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole classifier study; returns its evaluation metrics."""
+    """Whole classifier job; returns its evaluation metrics."""
     paths = run_model(spark, data_dir, new_work_dir(spark, "shot-model"))
     return spark.read.parquet(paths["metrics"])
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the queries that SQL can state exactly.
+# Equivalent SQL (DuckDB dialect) for the queries that SQL can state exactly.
 # --------------------------------------------------------------------------
 
 def _number_sql(col: str) -> str:

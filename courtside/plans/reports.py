@@ -117,7 +117,7 @@ def approx_distinct_shooters(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the reports, used by the tests.
+# Equivalent SQL (DuckDB dialect) for the reports, used by the tests.
 # --------------------------------------------------------------------------
 
 _CLEAN = CLEAN_SHOT_GROUPS_SQL

@@ -1,6 +1,6 @@
 """Player-season screening, standardisation and principal components.
 
-The clustering study screens the player-season features, keeps complete
+Player clustering screens the player-season features, keeps complete
 lines of regular players, standardises the kept features and projects them
 on their leading principal components.  Each step here is one query; the
 clustering jobs in :mod:`courtside.plans.clusters` build on them.
@@ -18,7 +18,7 @@ from courtside.operators.statistics import (approx_quantiles, box_stats, correla
                                             cumulative_share, histogram)
 from courtside.sources import tables
 
-# The 41 numeric features the study inspects for correlation.
+# The 41 numeric features inspected for correlation.
 CORRELATION_FEATURES = ["age", "g", "gs", "mp", "fg_pct", "fg", "fga", "fg3", "fg3a", "fg2", "fg2a", "efg_pct",
                         "ft", "fta", "orb", "drb", "ast", "stl", "blk", "tov", "pf", "pts", "per", "ts_pct",
                         "fg3a_rate", "ft_rate", "orb_pct", "drb_pct", "trb_pct", "ast_pct", "stl_pct",
@@ -159,7 +159,7 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the queries above, used by the tests.
+# Equivalent SQL (DuckDB dialect) for the queries above, used by the tests.
 # --------------------------------------------------------------------------
 
 def _values(cols: list[str], alias: str = "p") -> str:

@@ -127,7 +127,7 @@ def clean_shot_groups(spark: SparkSession, data_dir: str, extra: tuple[str, ...]
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating the same results, used by the tests.
+# Equivalent SQL (DuckDB dialect) stating the same results, used by the tests.
 # Each is a WITH-clause prefix; callers append their own SELECT.
 # --------------------------------------------------------------------------
 

@@ -107,8 +107,8 @@ def clean_shots_transform(teams: DataFrame, players: DataFrame) -> Callable[[Dat
     return run
 
 
-def make_rate_transform(teams: DataFrame, players: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Lines -> per-file partial counts of shots and makes by shot type and defender distance."""
+def make_rate_transform() -> Callable[[DataFrame], DataFrame]:
+    """Lines -> per-file partial counts of shots and makes by shot type and defender distance (no names needed)."""
     def run(lines: DataFrame) -> DataFrame:
         enriched = enriched_lines(lines, None, None, known_season_only=True, names=(), lookups=(None, None))
         groups = recode_shot_columns(shot_groups(enriched, keep=["close_def_dist", FILE]))
@@ -147,7 +147,7 @@ def run_shot_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: s
 def run_make_rate_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: str, checkpoint: str,
                          files_per_batch: int = 8) -> DataFrame:
     """Stream per-file make counts; returns the current make rate by shot type and distance."""
-    transform = make_rate_transform(tables.teams(spark, data_dir), tables.players(spark, data_dir))
+    transform = make_rate_transform()
     query, sink = start_replace_by_file(spark, landing, out_dir, checkpoint, transform, files_per_batch)
     query.awaitTermination()
     return (sink.read(spark).groupBy("attempt_type", "close_def_dist")
@@ -192,7 +192,7 @@ def run_landed_lines_stream(spark: SparkSession, landing: str, out_dir: str, che
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the final results, used by the tests.
+# Equivalent SQL (DuckDB dialect) for the final results, used by the tests.
 # --------------------------------------------------------------------------
 
 STREAM_MISSING_PLAYER_IDS_SQL = """

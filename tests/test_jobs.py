@@ -1,4 +1,4 @@
-"""Whole jobs over the small tables: laws the contracts state, and reruns."""
+"""Whole jobs over the small tables: laws the results must satisfy, and reruns."""
 
 import os
 import tempfile

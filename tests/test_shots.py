@@ -99,3 +99,19 @@ def test_exclude_keeps_null_condition_rows(spark):
     df = spark.createDataFrame([(-1.0,), (None,), (2.0,)], "dws double")
     assert sorted(exclude_rows(df, F.col("dws") < 0).collect(), key=str) == sorted(
         spark.createDataFrame([(None,), (2.0,)], "dws double").collect(), key=str)
+
+
+def test_validation_reason_order(spark):
+    from courtside.plans.quality import validation_reason
+    from courtside.sources.tables import SHOT_BUCKETS
+    good = dict(file_name="2023-24_reg_x.csv", line_no=1, landed_at=None, team_id=1, opponent_team_id=2,
+                player_id=3, game_id=4, period=1, u10_ft_fg2m=1, u10_ft_fg2a=2, o10_ft_fg2m=0, o10_ft_fg2a=0,
+                fg3m=0, fg3a=1, close_def_dist="0-2 Feet - Very Tight", shot_clock="24-22",
+                touch_time="Touch < 2 Seconds", dribble_range="0 Dribbles")
+    cases = [({}, None), ({"file_name": "2023-24_PO_x.csv", "player_id": None}, "unknown_season_type"),
+             ({"player_id": None, "fg3a": None}, "null_player"), ({"fg3a": None, "fg3m": -1}, "null_count"),
+             ({"fg3m": -1}, "negative_count"), ({"fg3m": 2, "shot_clock": "bad"}, "makes_over_attempts"),
+             ({"shot_clock": "24-22 "}, "unknown_label"), ({"touch_time": None}, "unknown_label")]
+    rows = [tuple({**good, **change}[f] for f in SHOT_BUCKETS.fieldNames()) for change, _ in cases]
+    got = [r[0] for r in spark.createDataFrame(rows, SHOT_BUCKETS).select(validation_reason()).collect()]
+    assert got == [want for _, want in cases]
