@@ -28,7 +28,7 @@ PCA_K_RANGE = range(1, 16)
 PCA_SEED = 42
 PCA_CLUSTERS = 5
 # Finish the Ward tree in one task once this many clusters remain.
-WARD_LOCAL_LIMIT = 512
+WARD_LOCAL_LIMIT = 1024
 
 # Season-average features clustered by the season-average job, fitted unscaled.
 AVERAGE_FEATURES = ["age", "gp", "gs", "min", "fgm", "fga", "fg_pct", "fg3m", "fg3a", "fg3_pct",

@@ -41,24 +41,25 @@ def get_session(app_name: str = "courtside", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    On a cluster the setting must be present; it is only filled in here for a
-    local-mode session that lacks it, so single-machine runs and tests work.
+    On a cluster the setting must be present.  Only a local-mode session
+    without one gets a temporary folder, registered as its checkpoint folder,
+    so single-machine runs and tests work.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every "
                 "executor can reach before running courtside jobs")
-        root = tempfile.mkdtemp(prefix="courtside-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-checkpoints-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
     return root
 
 
@@ -66,7 +67,7 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     root = checkpoint_root(spark)
     path = os.path.join(root, "courtside-work", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    if ":" not in root.split("/", 1)[0]:
         os.makedirs(path, exist_ok=True)
     return path
 

@@ -21,8 +21,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(app_name="courtside-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="courtside-test-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

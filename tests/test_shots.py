@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from courtside.functions.recode import SHOT_CLOCK, recode
@@ -115,3 +116,19 @@ def test_validation_reason_order(spark):
     rows = [tuple({**good, **change}[f] for f in SHOT_BUCKETS.fieldNames()) for change, _ in cases]
     got = [r[0] for r in spark.createDataFrame(rows, SHOT_BUCKETS).select(validation_reason()).collect()]
     assert got == [want for _, want in cases]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 9)), st.one_of(st.none(), st.integers(-3, 9))),
+                min_size=1, max_size=30))
+def test_expansion_regroups_to_the_emitted_counts(spark, pairs):
+    got = _expand(spark, pairs)
+    want = {}
+    for i, (m, a) in enumerate(pairs):
+        if a is None or a <= 0:
+            continue
+        if m is not None and m > 0:
+            want[(i, "Make")] = m
+        if m is not None and a - m > 0:
+            want[(i, "Miss")] = a - m
+    assert got == want
