@@ -112,3 +112,16 @@ def test_model_beats_majority(spark):
     assert int(one_hot["rows"].sum()) == int(metrics["n_rows"])
     pd.testing.assert_series_equal(one_hot["pos_c"], ~one_hot[["pos_pf", "pos_pg", "pos_sf", "pos_sg"]].any(axis=1),
                                    check_names=False)
+
+
+def test_approximate_quartiles_are_within_one_percent_in_rank(spark):
+    folder = data_dir("sf0.01")
+    z = seasons.standardize_features(spark, folder).toPandas()
+    approx = seasons.approx_feature_quartiles(spark, folder).toPandas().set_index("feature")
+    for feature, values in z.groupby("feature")["z"]:
+        v = values.sort_values().to_numpy()
+        n = len(v)
+        for col, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            q = approx.loc[feature, col]
+            ranks = [i + 1 for i, x in enumerate(v) if x == q]
+            assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1e-9
