@@ -86,9 +86,6 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int | None = None,
     within-cluster sum of squares.  Rows are persisted for the iterations.
     """
     points = df.dropna(subset=list(cols)).persist(StorageLevel.MEMORY_AND_DISK)
-    n_distinct = points.select(*cols).distinct().limit(k).count()
-    if n_distinct < k:
-        raise ValueError(f"cannot form {k} non-empty clusters from {n_distinct} distinct points")
     if k == 1:
         centers = np.array([[points.agg(F.avg(F.col(f"`{c}`"))).first()[0] for c in cols]])
     else:
@@ -97,6 +94,16 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int | None = None,
         if seed is not None:
             km = km.setSeed(seed)
         centers = np.array([c.tolist() for c in km.fit(vec).clusterCenters()])
+        # Repeated centres are the only sign of fewer than k distinct points;
+        # only then pay for counting them.
+        if len(centers) < k or len(np.unique(centers, axis=0)) < k:
+            n_distinct = points.select(*cols).distinct().limit(k).count()
+            if n_distinct < k:
+                raise ValueError(f"cannot form {k} non-empty clusters from {n_distinct} distinct points")
+            missing = k - len(centers)
+            if missing > 0:
+                extra = points.select(*cols).distinct().limit(k).collect()
+                centers = np.vstack([centers, np.array([[r[c] for c in cols] for r in extra[:missing]])])
     centers, cost = lloyd_polish(points, cols, centers, label)
     labelled = assign(points, cols, centers, label).drop("_d2")
     return labelled, centers, cost
