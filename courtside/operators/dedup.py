@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.session import broadcast_if_small
+from courtside.session import reduced_side
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -35,10 +35,9 @@ def latest_delivery(lines: DataFrame, file_col: str = "file_name",
                     time_col: str = "landed_at") -> DataFrame:
     """Rows of the latest delivery (greatest ``time_col``) of each file.
 
-    The per-file maximum is an aggregate of one row per file; it is broadcast
-    after a size check and applied as a semi join, so the line table is read
-    once per side and never shuffled while the number of files stays bounded.
+    The per-file maximum is one row per file, written once and applied as a
+    semi join; Spark broadcasts it while its size allows.
     """
     latest = lines.groupBy(file_col).agg(F.max(time_col).alias(time_col))
-    kept = lines.join(broadcast_if_small(latest), [file_col, time_col], "left_semi")
+    kept = lines.join(reduced_side(latest), [file_col, time_col], "left_semi")
     return kept.select(*lines.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.session import broadcast_if_small
+from courtside.session import reduced_side
 
 
 def col(name: str) -> Column:
@@ -111,13 +111,13 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-                null_safe: bool = False, max_broadcast_rows: int | None = None) -> DataFrame:
+                null_safe: bool = False) -> DataFrame:
     """Left join a deduplicated lookup; unmatched facts survive with nulls.
 
-    The lookup side is broadcast after a size check, so the large fact side is
-    never shuffled for it and a hot key costs nothing extra.
+    The lookup is written once, so Spark broadcasts it by its size in bytes and
+    the large fact side is not shuffled for it.
     """
-    small = broadcast_if_small(dim) if max_broadcast_rows is None else broadcast_if_small(dim, max_broadcast_rows)
+    small = reduced_side(dim)
     f, d = fact.alias("fact"), small.alias("dim")
     left, right = F.col(f"fact.`{left_on}`"), F.col(f"dim.`{right_on}`")
     cond = left.eqNullSafe(right) if null_safe else left == right
@@ -128,9 +128,9 @@ def role_join(fact: DataFrame, dim: DataFrame, key: str, roles: Mapping[str, Map
     """Join one lookup per role, e.g. team and opponent from one team table.
 
     ``roles`` maps a fact key column to ``{dim column: output name}``.  The
-    lookup is size-checked once and broadcast for every role.
+    lookup is written once and joined for every role.
     """
-    small = broadcast_if_small(dim)
+    small = reduced_side(dim)
     out = fact
     for fact_key, outputs in roles.items():
         alias = f"dim_{fact_key}"

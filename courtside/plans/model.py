@@ -29,7 +29,7 @@ from courtside.operators.reshape import expand_counts
 from courtside.operators.sampling import split_exact
 from courtside.plans import seasons as P
 from courtside.plans.shots import LINE_KEY, NAMES, SHOT_COLUMNS, clean_shot_groups
-from courtside.session import broadcast_if_small, cut_lineage, new_work_dir
+from courtside.session import reduced_side, cut_lineage, new_work_dir
 from courtside.sources import tables
 
 NUMERIC = ["quarter", "close_def_dist", "shot_clock", "touch_time", "dribble_range", "attempt_type"]
@@ -61,7 +61,7 @@ def positioned_groups(spark: SparkSession, data_dir: str, names: tuple[str, ...]
     """
     groups = clean_shot_groups(spark, data_dir, extra=tuple(LINE_KEY), names=names).where(
         F.col("season_type") == F.lit(REG_SEASON))
-    pos = broadcast_if_small(qualified_positions(spark, data_dir).select(
+    pos = reduced_side(qualified_positions(spark, data_dir).select(
         F.col("year").alias("_y"), F.col("player").alias("_p"), "pos", "stat_id"))
     cond = (F.col("year") == F.col("_y")) & (F.col("player") == F.col("_p"))
     return groups.join(pos, cond, "left").drop("_y", "_p")

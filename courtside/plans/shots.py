@@ -20,7 +20,7 @@ from courtside.functions.recode import ATTEMPT_TYPE, BUCKET_MAPS, COUNT_COLUMNS,
 from courtside.functions.season import UNKNOWN, season_type, season_year
 from courtside.operators.dedup import dedup_first, latest_delivery
 from courtside.operators.reshape import shot_groups
-from courtside.session import broadcast_if_small
+from courtside.session import reduced_side
 from courtside.sources import tables
 
 LINE_KEY = ["file_name", "line_no", "landed_at"]
@@ -62,9 +62,9 @@ def name_lookups(teams: DataFrame, players: DataFrame, names: tuple[str, ...] =
     """
     team_names = player_names = None
     if "team" in names or "opponent" in names:
-        team_names = broadcast_if_small(first_teams(teams).select("team_id", "team_name"))
+        team_names = reduced_side(first_teams(teams).select("team_id", "team_name"))
     if "player" in names:
-        player_names = broadcast_if_small(first_players(players))
+        player_names = reduced_side(first_players(players))
     return team_names, player_names
 
 

@@ -1,20 +1,14 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders and join sides of a known size."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Largest row count we are willing to broadcast for a lookup side.  The check
-# runs a count on the (already reduced) side; above the bound the join is left
-# to the planner, which shuffles both sides and lets adaptive execution split
-# skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest join side, in bytes of its stored table, that is sent to every executor.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def get_session(app_name: str = "courtside", master: str | None = None,
@@ -31,6 +25,7 @@ def get_session(app_name: str = "courtside", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.autoBroadcastJoinThreshold", str(BROADCAST_BYTES))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -45,7 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must be present.  Only a local-mode session
     without one gets a temporary folder, registered as its checkpoint folder,
-    so single-machine runs and tests work.
+    so single-machine runs and tests work.  The folder keeps its scheme, so
+    any store that Spark can write to will do.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -54,24 +50,29 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every "
                 "executor can reach before running courtside jobs")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-checkpoints-"))
+        sc.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="courtside-checkpoints-"))
         root = sc.getCheckpointDir()
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    if root.startswith("file:"):
-        root = "/" + root[len("file:"):].lstrip("/")
-    return root
+    return root.rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "courtside-work", f"{label}-{uuid.uuid4().hex[:12]}")
-    if ":" not in root.split("/", 1)[0]:
-        os.makedirs(path, exist_ok=True)
+def _fresh_path(spark: SparkSession, label: str) -> str:
+    """An unused path under the checkpoint root, removed when the session's JVM ends."""
+    path = f"{checkpoint_root(spark)}/courtside/{label}-{uuid.uuid4().hex}"
+    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+    handle.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(handle)
+    handle.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(handle)
     return path
 
 
+def new_work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, uniquely named folder under the checkpoint root for one run.
+
+    It lasts as long as the session; pass an output folder of your own to the
+    ``run_*`` jobs to keep what they write.
+    """
+    return _fresh_path(spark, label)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
 
@@ -81,22 +82,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     computed once (such as a row id) must not be recomputed.
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "courtside-lineage", uuid.uuid4().hex)
+    path = f"{_fresh_path(spark, 'lineage')}/rows"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` only after counting it.
+def reduced_side(df: DataFrame) -> DataFrame:
+    """Prepare an already reduced table (a lookup, a set of ids) for a join.
 
-    The count is an action on a side that is already reduced (a deduplicated
-    lookup, a set of ids).  The side is persisted first so the join reuses
-    what the count computed.  When it exceeds ``max_rows`` it is released and
-    returned unhinted, and the join falls back to a shuffle join (with
-    adaptive skew splitting).
+    It is written once, so the planner knows its size in bytes: below
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, above it both
+    sides are shuffled and adaptive execution splits skewed keys.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    return cut_lineage(df)

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside.functions.labels import MAKE
 from courtside.operators.reshape import expand_counts, shot_groups
 from courtside.plans.shots import SHOT_COLUMNS, enriched_lines, first_players, name_lookups, recode_shot_columns
-from courtside.session import broadcast_if_small
+from courtside.session import reduced_side
 from courtside.sources import tables
 
 FILE = "file_name"
@@ -69,7 +69,7 @@ class ReplaceByFileSink:
             latest = (latest.join(stored, FILE, "left")
                             .where(F.col("_stored").isNull() | (F.col("landed_at") >= F.col("_stored")))
                             .drop("_stored"))
-        latest = broadcast_if_small(latest)
+        latest = reduced_side(latest)
         lines = batch.join(latest, [FILE, "landed_at"], "left_semi")
         out = self.transform(lines).withColumn(PART, F.col(FILE))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -121,7 +121,7 @@ def make_rate_transform() -> Callable[[DataFrame], DataFrame]:
 
 def missing_ids_transform(players: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Lines -> per-file shots of shooter ids the player lookup cannot name."""
-    named = broadcast_if_small(first_players(players).where(F.col("player_name").isNotNull()).select("player_id"))
+    named = reduced_side(first_players(players).where(F.col("player_name").isNotNull()).select("player_id"))
 
     def run(lines: DataFrame) -> DataFrame:
         groups = shot_groups(lines.where(F.col("player_id").isNotNull()), keep=["player_id", "landed_at", FILE])
