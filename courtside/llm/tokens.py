@@ -59,17 +59,19 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         first, *words = (text or "").split(" ")
         ids = list(map(self.known.get, words))
-        new = list(dict.fromkeys(w for w, x in zip(words, ids) if x is None)) if None in ids else []
+        missing = [i for i, x in enumerate(ids) if x is None] if None in ids else []
+        new = list(dict.fromkeys(map(words.__getitem__, missing)))
         if any(not w or w[-1].isspace() or w[-1] in self._GAPS for w in (first or "-", *new)):
             return self._encode(text).tobytes()
         found = self._encode(" ".join([first, *new]))
         data, starts = found.tobytes(), (np.flatnonzero(self.opens[found]) * 4).tolist()
         head = data[:starts[0]] if starts else data
         if new:
-            if len(self.known) > self.remembered:
-                self.known = dict(zip(words, ids))
-            self.known.update(zip(new, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])], strict=True))
-            ids = map(self.known.__getitem__, words)
+            fresh = dict(zip(new, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])], strict=True))
+            for i in missing:
+                ids[i] = fresh[words[i]]
+            if len(self.known) < self.remembered:  # common words come early; rare ones are not worth the room
+                self.known.update(fresh)
         return head + b"".join(ids)
 
 
