@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_POLISH = 100
+_MAX_PASSES = 10_000
 
 
 def _sqdist(cols: Sequence[str], center: np.ndarray) -> Column:
@@ -58,11 +58,11 @@ def _update(assigned: DataFrame, cols: Sequence[str], k: int, label: str) -> tup
 
 def lloyd_polish(points: DataFrame, cols: Sequence[str], centers: np.ndarray,
                  label: str = "cluster") -> tuple[np.ndarray, float]:
-    """Lloyd passes until the centres are exactly the means of their points."""
+    """Lloyd passes until the centres are exactly the means of their points; raises if they never are."""
     k = len(centers)
     centers = np.array(centers, dtype="float64")
     cost = float("nan")
-    for _ in range(_MAX_POLISH):
+    for _ in range(_MAX_PASSES):
         assigned = assign(points, cols, centers, label)
         means, counts, cost = _update(assigned, cols, k, label)
         empty = np.where(counts == 0)[0]
@@ -74,8 +74,8 @@ def lloyd_polish(points: DataFrame, cols: Sequence[str], centers: np.ndarray,
         moved = float(np.nanmax(np.abs(means - centers))) if means.size else 0.0
         centers = means
         if not len(empty) and moved <= 1e-12 * scale:
-            break
-    return centers, cost
+            return centers, cost
+    raise RuntimeError(f"the centres of {k} clusters still move after {_MAX_PASSES} passes")
 
 
 def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int | None = None,
@@ -83,9 +83,9 @@ def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int | None = None,
     """Cluster rows complete in ``cols`` into ``k`` groups.
 
     Returns the rows with ``label`` (0-based), the centres and the
-    within-cluster sum of squares.  Rows are persisted for the iterations.
+    within-cluster sum of squares.  Every pass reads ``df`` again, so pass a stored table.
     """
-    points = df.dropna(subset=list(cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.dropna(subset=list(cols))
     if k == 1:
         centers = np.array([[points.agg(F.avg(F.col(f"`{c}`"))).first()[0] for c in cols]])
     else:

@@ -20,11 +20,14 @@ from courtside.functions.season import PLAYOFFS, REG_SEASON, season_type, season
 from courtside.operators.ordering import number_rows, sort_rows
 from courtside.operators.reshape import expand_counts, shot_groups, unpivot_pairs
 from courtside.plans import shots as S
-from courtside.session import new_work_dir
+from courtside.session import cut_lineage, new_work_dir
 from courtside.sources import tables
 
 MERGED_SORT = ["game_id", "quarter", "player_id"]
 MERGED_COLUMNS = ["year", "game_id", "quarter", "player_id", "player", "team", "attempt_type", "result"]
+# The merged table files hold every shot column, as the classifier needs the buckets too.
+MERGED_FILE_COLUMNS = MERGED_COLUMNS + [c for c in S.SHOT_COLUMNS if c not in (*MERGED_COLUMNS, "season_type")]
+MERGED_FILES = {REG_SEASON: "merged/reg_season", PLAYOFFS: "merged/playoffs"}
 
 
 def _partition_overwrite(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
@@ -52,7 +55,7 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
 
 def write_merged_export(shots: DataFrame, path: str, kind: str) -> None:
     """One ordered CSV file set with a header for season type ``kind``."""
-    rows = shots.where(F.col("season_type") == F.lit(kind)).select(*MERGED_COLUMNS)
+    rows = shots.where(F.col("season_type") == F.lit(kind)).select(*MERGED_FILE_COLUMNS)
     sort_rows(rows, MERGED_SORT).write.mode("overwrite").option("header", True).csv(path)
 
 
@@ -61,8 +64,8 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     paths = {
         "quarter": os.path.join(out_dir, "quarter_by_quarter"),
         "shots": os.path.join(out_dir, "play_by_play"),
-        "merged_reg": os.path.join(out_dir, "merged", "reg_season"),
-        "merged_po": os.path.join(out_dir, "merged", "playoffs"),
+        "merged_reg": os.path.join(out_dir, MERGED_FILES[REG_SEASON]),
+        "merged_po": os.path.join(out_dir, MERGED_FILES[PLAYOFFS]),
     }
     write_quarter_table(S.quarter_lines(spark, data_dir), paths["quarter"])
     write_shot_table(expand_counts(S.clean_shot_groups(spark, data_dir)), paths["shots"])
@@ -137,16 +140,17 @@ def latest_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.current_lines(tables.shot_buckets(spark, data_dir))
 
 
-def merged_season_export(spark: SparkSession, data_dir: str, kind: str = REG_SEASON) -> DataFrame:
+def merged_season_export(spark: SparkSession, data_dir: str, season_type: str = REG_SEASON) -> DataFrame:
     """Merged shots of one season type numbered in export order (game, quarter, player id).
 
-    Also writes the ordered CSV file set with a header to a fresh folder.
+    Also writes one ordered CSV file set with a header per season type to a fresh folder.
     """
-    rows = clean_shots(spark, data_dir).where(F.col("season_type") == F.lit(kind)).select(*MERGED_COLUMNS)
-    numbered = number_rows(rows, MERGED_SORT, "position")
-    out = os.path.join(new_work_dir(spark, "merged-export"), kind.lower().replace(" ", "_"))
-    sort_rows(numbered.select("position", *MERGED_COLUMNS), ["position"]).write.option("header", True).csv(out)
-    return numbered.select("position", *MERGED_COLUMNS)
+    shots = cut_lineage(clean_shots(spark, data_dir))
+    out = new_work_dir(spark, "merged-export")
+    for kind, name in MERGED_FILES.items():
+        write_merged_export(shots, f"{out}/{name}", kind)
+    rows = shots.where(F.col("season_type") == F.lit(season_type)).select(*MERGED_COLUMNS)
+    return number_rows(rows, MERGED_SORT, "position").select("position", *MERGED_COLUMNS)
 
 
 # --------------------------------------------------------------------------

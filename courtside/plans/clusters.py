@@ -92,9 +92,7 @@ def run_player_clustering(spark: SparkSession, data_dir: str, out_dir: str,
     seasons = tables.player_seasons(spark, data_dir)
     pts, cols, tree = _ward_tree(spark, data_dir, local_limit)
     labels = cut_tree(tree, pts, "stat_id", WARD_CUT)
-    _, kept = P.variance_screen(seasons)
-    z, _ = P.standardized_rows(spark, data_dir)
-    labelled = reattach_columns(z.join(labels, "stat_id"), seasons, "stat_id", last=["cluster"])
+    labelled = reattach_columns(labels, seasons, "stat_id", last=["cluster"])
     labelled.write.mode("overwrite").option("header", True).csv(paths["player_clusters"])
     return paths
 

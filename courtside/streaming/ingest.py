@@ -1,20 +1,19 @@
 """Streaming ingest of export files as they land.
 
 Export files arrive in a landing folder; the file stream source reads them
-with the declared line schema, oldest first.  A file may be delivered again
-later, and the later delivery must replace everything the earlier one
-contributed.  Sinks therefore keep their output *per export file*:
+with the declared line schema.  A delivery may come in several part files and
+a file may be delivered again later, so nothing is replaced while writing:
 
-* ``foreachBatch`` finds, within the micro-batch, the latest delivery of
-  every file it touches, drops deliveries older than one already stored
-  (per a small delivery manifest), transforms the surviving lines and
-  writes the result partitioned by file with dynamic partition overwrite;
-* the manifest row of each batch is written last, under the batch id.
+* ``foreachBatch`` transforms the lines of a micro-batch per export file and
+  delivery and writes them under the batch id;
+* the deliveries that the batch touched, with or without output, are written
+  last, to a manifest under the same id;
+* readers keep, of each export file, the rows of the latest delivery in the
+  manifest, from finished batches.
 
-Replaying a batch after a failure rewrites the same partitions with the same
-rows and the same manifest file, so a restart from the checkpoint neither
-loses nor repeats output.  Final results read the per-file table, so a
-report over it always reflects only current deliveries.
+Replaying a batch after a failure rewrites the same two folders, so a restart
+from the checkpoint neither loses nor repeats output, and how deliveries are
+spread over files and batches changes nothing.
 
 ``landed_lines_by_day`` is a true stateful streaming aggregation (a daily
 window, no watermark so nothing is dropped as late) written in update mode.
@@ -22,7 +21,6 @@ window, no watermark so nothing is dropped as late) written in update mode.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +34,8 @@ from courtside.session import reduced_side
 from courtside.sources import tables
 
 FILE = "file_name"
-PART = "source_file"
+DELIVERY = [FILE, "landed_at"]
+_MANIFEST = "file_name string, landed_at timestamp, batch_id long"
 
 
 def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
@@ -52,39 +51,44 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-class ReplaceByFileSink:
-    """``foreachBatch`` sink keeping ``transform(lines)`` per export file, latest delivery only."""
+class LatestDeliverySink:
+    """``foreachBatch`` sink of ``transform(lines)``, read back for the latest delivery of each file.
+
+    ``transform`` must keep the columns ``file_name`` and ``landed_at``.
+    """
 
     def __init__(self, out_dir: str, transform: Callable[[DataFrame], DataFrame]):
-        self.table = os.path.join(out_dir, "by_file")
-        self.manifest = os.path.join(out_dir, "deliveries")
+        self.table = f"{out_dir}/by_batch"
+        self.manifest = f"{out_dir}/deliveries"
         self.transform = transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = batch.groupBy(FILE).agg(F.max("landed_at").alias("landed_at"))
-        if _exists(spark, self.manifest):
-            stored = (spark.read.parquet(self.manifest)
-                           .groupBy(FILE).agg(F.max("landed_at").alias("_stored")))
-            latest = (latest.join(stored, FILE, "left")
-                            .where(F.col("_stored").isNull() | (F.col("landed_at") >= F.col("_stored")))
-                            .drop("_stored"))
-        latest = reduced_side(latest)
-        lines = batch.join(latest, [FILE, "landed_at"], "left_semi")
-        out = self.transform(lines).withColumn(PART, F.col(FILE))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART).parquet(self.table))
-        (latest.withColumn("batch_id", F.lit(batch_id))
-               .write.mode("overwrite").parquet(os.path.join(self.manifest, f"batch_id={batch_id}")))
+        batch = batch.persist()
+        try:
+            self.transform(batch).write.mode("overwrite").parquet(f"{self.table}/batch_id={batch_id}")
+            batch.select(*DELIVERY).distinct().write.mode("overwrite").parquet(f"{self.manifest}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table)
-
-
-def start_replace_by_file(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+        """Rows of the latest deliveries, without the batch id."""
+        deliveries = spark.createDataFrame([], _MANIFEST)
+        if _exists(spark, self.manifest):
+            deliveries = spark.read.schema(_MANIFEST).parquet(self.manifest)
+        latest = deliveries.groupBy(FILE).agg(F.max("landed_at").alias("landed_at"))
+        current = reduced_side(deliveries.join(latest, DELIVERY, "left_semi"))
+        empty = self.transform(spark.createDataFrame([], tables.SHOT_BUCKETS)).schema
+        schema = empty.add("batch_id", "long") if "batch_id" not in empty.names else empty
+        if not _exists(spark, self.table):
+            return spark.createDataFrame([], schema).drop("batch_id")
+        return (spark.read.schema(schema).parquet(self.table)
+                .join(current, [*DELIVERY, "batch_id"], "left_semi").drop("batch_id"))
+
+
+def start_latest_delivery(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                           transform: Callable[[DataFrame], DataFrame], files_per_batch: int = 8,
-                          available_now: bool = True) -> tuple[StreamingQuery, ReplaceByFileSink]:
-    sink = ReplaceByFileSink(out_dir, transform)
+                          available_now: bool = True) -> tuple[StreamingQuery, LatestDeliverySink]:
+    sink = LatestDeliverySink(out_dir, transform)
     writer = (export_line_stream(spark, landing, files_per_batch).writeStream
               .foreachBatch(sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -101,9 +105,9 @@ def clean_shots_transform(teams: DataFrame, players: DataFrame) -> Callable[[Dat
 
     def run(lines: DataFrame) -> DataFrame:
         enriched = enriched_lines(lines, None, None, known_season_only=True, lookups=lookups)
-        keep = [c for c in SHOT_COLUMNS if c not in ("attempt_type", "result")] + [FILE]
+        keep = [c for c in SHOT_COLUMNS if c not in ("attempt_type", "result")] + DELIVERY
         groups = recode_shot_columns(shot_groups(enriched, keep=keep))
-        return expand_counts(groups).select(*SHOT_COLUMNS, FILE)
+        return expand_counts(groups).select(*SHOT_COLUMNS, *DELIVERY)
     return run
 
 
@@ -111,9 +115,9 @@ def make_rate_transform() -> Callable[[DataFrame], DataFrame]:
     """Lines -> per-file partial counts of shots and makes by shot type and defender distance (no names needed)."""
     def run(lines: DataFrame) -> DataFrame:
         enriched = enriched_lines(lines, None, None, known_season_only=True, names=(), lookups=(None, None))
-        groups = recode_shot_columns(shot_groups(enriched, keep=["close_def_dist", FILE]))
+        groups = recode_shot_columns(shot_groups(enriched, keep=["close_def_dist", *DELIVERY]))
         made = F.col("result") == F.lit(MAKE)
-        return (groups.groupBy(FILE, "attempt_type", "close_def_dist")
+        return (groups.groupBy(*DELIVERY, "attempt_type", "close_def_dist")
                       .agg(F.sum("shots").alias("shots"),
                            F.coalesce(F.sum(F.when(made, F.col("shots"))), F.lit(0).cast("bigint")).alias("makes")))
     return run
@@ -124,9 +128,8 @@ def missing_ids_transform(players: DataFrame) -> Callable[[DataFrame], DataFrame
     named = reduced_side(first_players(players).where(F.col("player_name").isNotNull()).select("player_id"))
 
     def run(lines: DataFrame) -> DataFrame:
-        groups = shot_groups(lines.where(F.col("player_id").isNotNull()), keep=["player_id", "landed_at", FILE])
-        per_id = groups.groupBy(FILE, "player_id").agg(F.sum("shots").alias("shots"),
-                                                       F.min("landed_at").alias("landed_at"))
+        groups = shot_groups(lines.where(F.col("player_id").isNotNull()), keep=["player_id", *DELIVERY])
+        per_id = groups.groupBy(*DELIVERY, "player_id").agg(F.sum("shots").alias("shots"))
         return per_id.join(named, "player_id", "left_anti")
     return run
 
@@ -139,7 +142,7 @@ def run_shot_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: s
                     files_per_batch: int = 8) -> DataFrame:
     """Stream export files into the clean shot table; returns the shots stored so far."""
     transform = clean_shots_transform(tables.teams(spark, data_dir), tables.players(spark, data_dir))
-    query, sink = start_replace_by_file(spark, landing, out_dir, checkpoint, transform, files_per_batch)
+    query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
     query.awaitTermination()
     return sink.read(spark).select(*SHOT_COLUMNS)
 
@@ -148,7 +151,7 @@ def run_make_rate_stream(spark: SparkSession, data_dir: str, landing: str, out_d
                          files_per_batch: int = 8) -> DataFrame:
     """Stream per-file make counts; returns the current make rate by shot type and distance."""
     transform = make_rate_transform()
-    query, sink = start_replace_by_file(spark, landing, out_dir, checkpoint, transform, files_per_batch)
+    query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
     query.awaitTermination()
     return (sink.read(spark).groupBy("attempt_type", "close_def_dist")
                 .agg(F.sum("shots").alias("shots"), F.sum("makes").alias("makes"))
@@ -159,7 +162,7 @@ def run_missing_ids_stream(spark: SparkSession, data_dir: str, landing: str, out
                            files_per_batch: int = 8) -> DataFrame:
     """Stream per-file unnamed shooters; returns ids with their shots and first landing time."""
     transform = missing_ids_transform(tables.players(spark, data_dir))
-    query, sink = start_replace_by_file(spark, landing, out_dir, checkpoint, transform, files_per_batch)
+    query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
     query.awaitTermination()
     return (sink.read(spark).groupBy("player_id")
                 .agg(F.sum("shots").alias("shots"), F.min("landed_at").alias("first_landed_at")))
@@ -168,11 +171,11 @@ def run_missing_ids_stream(spark: SparkSession, data_dir: str, landing: str, out
 def run_landed_lines_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                             files_per_batch: int = 8) -> DataFrame:
     """Daily windowed counts of landed lines per delivery; returns lines, files and deliveries per day."""
-    updates = os.path.join(out_dir, "updates")
+    updates = f"{out_dir}/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}")))
+              .write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}"))
 
     counts = (export_line_stream(spark, landing, files_per_batch)
               .groupBy(F.window("landed_at", "1 day").alias("day"), FILE, "landed_at")

@@ -4,6 +4,9 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from courtside.plans import cleaning, clusters, model, names, reports, seasons
@@ -125,3 +128,37 @@ def test_approximate_quartiles_are_within_one_percent_in_rank(spark):
             q = approx.loc[feature, col]
             ranks = [i + 1 for i, x in enumerate(v) if x == q]
             assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_merged_tables_hold_every_shot_column(spark):
+    folder = data_dir("sf0.001")
+    shots = cleaning.clean_shots(spark, folder)
+    paths = names.rewrite_merged_with_names(shots, tempfile.mkdtemp(prefix="courtside-merged-"))
+    for kind, path in paths.items():
+        stored = spark.read.option("header", True).csv(path)
+        assert set(stored.columns) == set(shots.columns) - {"season_type"}
+        assert stored.count() == shots.where(F.col("season_type") == kind).count() > 0
+
+
+def test_cluster_export_has_raw_features(spark):
+    folder = data_dir("sf0.001")
+    paths = clusters.run_player_clustering(spark, folder, tempfile.mkdtemp(prefix="courtside-clusters-"))
+    stored = spark.read.option("header", True).csv(paths["player_clusters"])
+    assert stored.columns[-1] == "cluster"
+    raw = {r["stat_id"]: (r["g"], r["per"]) for r in tables.player_seasons(spark, folder).collect()}
+    rows = stored.collect()
+    assert rows and all((float(r["g"]), float(r["per"])) == raw[int(r["stat_id"])] for r in rows)
+
+
+def test_new_export_file_is_seen_in_the_same_session(spark):
+    """The second file is written without Spark, so none of its caches hears of it."""
+    folder = tempfile.mkdtemp(prefix="courtside-arrivals-")
+    os.makedirs(os.path.join(folder, "shot_buckets.parquet"))
+    lines = pq.read_table(os.path.join(data_dir("sf0.001"), "shot_buckets.parquet"))
+    files = pc.unique(lines["file_name"]).to_pylist()
+    for i, some in enumerate((files[:-1], files[-1:])):
+        part = lines.filter(pc.is_in(lines["file_name"], pa.array(some)))
+        pq.write_table(part, os.path.join(folder, "shot_buckets.parquet", f"part-{i}.parquet"))
+        found = cleaning.latest_file_deliveries(spark, folder).select("file_name").distinct().count()
+        assert found == len(files) - 1 + i
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

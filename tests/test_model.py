@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from courtside.operators.sampling import split_exact
+from courtside.operators.sampling import CHUNK_UNITS, _units, split_exact
 from courtside.plans.model import confusion, report
 
 
@@ -53,3 +53,14 @@ def test_confusion_and_report_on_rule_predictions(spark):
     rep = {r["label"]: r for r in report(confusion(pred)).collect()}
     assert rep["accuracy"]["f1"] == 0.5 and rep["Miss"]["precision"] == 0.0 and rep["Make"]["recall"] == 1.0
     assert rep["macro avg"]["support"] == 4
+
+
+def test_split_spreads_a_heavy_vector_over_tasks(spark):
+    heavy = CHUNK_UNITS * 3 + 5
+    rows = spark.createDataFrame([(1, heavy), (2, 10)], "v long, w long")
+    units = _units(rows, ["v"], 42, "w")
+    assert units.count() == heavy + 10
+    assert units.select(F.spark_partition_id()).distinct().count() > 1
+    test, train, n, n_test = split_exact(rows, ["v"], ["v"])
+    assert (n, n_test) == (heavy + 10, -(-(heavy + 10) // 5))
+    assert test.agg(F.sum("w")).first()[0] == n_test and train.agg(F.sum("w")).first()[0] == n - n_test

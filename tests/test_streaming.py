@@ -8,7 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from courtside.plans import cleaning
+from courtside.operators.reshape import SHOT_TYPES
+from courtside.plans import cleaning, reports
+from courtside.plans.quality import missing_player_ids
+from courtside.plans.shots import current_lines
 from courtside.sources import tables
 from courtside.streaming import ingest
 from tests.compare import rows
@@ -36,3 +39,27 @@ def test_stream_restart_and_redelivery(spark):
     final = ingest.run_shot_stream(spark, folder, os.path.join(landing, "*", "*.parquet"), out, ckpt,
                                    files_per_batch=3)
     assert rows(final.toPandas()) == rows(cleaning.clean_shots(spark, folder).toPandas())
+
+
+def test_every_delivery_layout_gives_the_batch_result(spark):
+    """Deliveries in several part files, one file per batch, and a later delivery without attempts (made up here)."""
+    lines = tables.shot_buckets(spark, data_dir("sf0.001"))
+    files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").limit(3).collect()]
+    some = current_lines(lines.where(F.col("file_name").isin(files)))
+    empty = some.where(F.col("file_name") == files[0]).withColumns(
+        {"landed_at": F.expr("landed_at + interval 1 year"), **{c: F.lit(0).cast("long") for _, *pair in SHOT_TYPES for c in pair}})
+    folder = tempfile.mkdtemp(prefix="courtside-arrivals-")
+    for name in ("teams", "players"):
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    table = os.path.join(folder, "shot_buckets.parquet")
+    some.union(empty).repartition(2).write.partitionBy().parquet(table)
+    landing = os.path.join(table, "*.parquet")
+
+    out = os.path.join(folder, "shots")
+    os.makedirs(os.path.join(out, "deliveries", "_temporary"))  # as a stop during the first manifest write leaves it
+    shots = ingest.run_shot_stream(spark, folder, landing, out, os.path.join(folder, "c1"), files_per_batch=1)
+    assert rows(shots.toPandas()) == rows(cleaning.clean_shots(spark, folder).toPandas())
+    rates = ingest.run_make_rate_stream(spark, folder, landing, os.path.join(folder, "rates"), os.path.join(folder, "c2"), 1)
+    assert rows(rates.toPandas()) == rows(reports.make_rate_by_context(spark, folder).select(*rates.columns).toPandas())
+    ids = ingest.run_missing_ids_stream(spark, folder, landing, os.path.join(folder, "ids"), os.path.join(folder, "c3"), 1)
+    assert {r[0] for r in ids.collect()} == {r[0] for r in missing_player_ids(spark, folder).select("player_id").collect()}
