@@ -41,7 +41,7 @@ class TextEncoder:
     _SPACE = "\u0120"  # how the vocabulary writes the space byte
     _GAPS = ("\u180e", "\ufeff")  # white space to some versions of Unicode
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 1_300_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -59,7 +59,7 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         first, *words = (text or "").split(" ")
         ids = list(map(self.known.get, words))
-        missing = [i for i, x in enumerate(ids) if x is None] if None in ids else []
+        missing = [i for i, x in enumerate(ids) if x is None]
         new = list(dict.fromkeys(map(words.__getitem__, missing)))
         if any(not w or w[-1].isspace() or w[-1] in self._GAPS for w in (first or "-", *new)):
             return self._encode(text).tobytes()
