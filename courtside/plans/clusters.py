@@ -105,6 +105,22 @@ def cluster_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("cluster").cast("int"))
 
 
+def cluster_profiles(spark: SparkSession, data_dir: str, height: float = WARD_CUT) -> DataFrame:
+    """Mean standardized value of every kept feature per Ward cluster, with its most common position."""
+    pts, _, tree = _ward_tree(spark, data_dir)
+    labels = cut_lineage(cut_tree(tree, pts, "stat_id", height))
+    z, features = P.standardized_rows(spark, data_dir)
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").alias("z")) for f in features])
+    means = (z.select("stat_id", F.inline(pairs)).join(labels, "stat_id").groupBy("cluster", "feature")
+             .agg(F.round(F.avg("z"), 6).alias("mean_z")))
+    positions = tables.player_seasons(spark, data_dir).select("stat_id", "pos").join(labels, "stat_id")
+    common = (positions.groupBy("cluster", "pos").agg(F.count(F.lit(1)).alias("n"), F.min("stat_id").alias("first"))
+              .groupBy("cluster").agg(
+                  F.min("first").alias("first_stat_id"), F.sum("n").alias("lines"),
+                  F.min(F.when(F.col("pos").isNotNull(), F.struct(-F.col("n"), "pos"))).alias("_most")))
+    return means.join(common, "cluster").select("first_stat_id", "lines", F.col("_most.pos").alias("pos"), "feature", "mean_z")
+
+
 def pca_cluster_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
     """Qualified lines per k=5 cluster on a grid of the first two component scores.
 

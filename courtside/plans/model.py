@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +146,26 @@ def predictions(run: ModelRun) -> DataFrame:
     return scored.select(*VECTOR, "test_rows", "test_makes", (F.col("prediction") > 0.5).alias("predicted"))
 
 
+def calibration(run: ModelRun) -> DataFrame:
+    """Predicted make probability of the test shots in tenths, against their observed make rate."""
+    scored = run.model.transform(_scaled_vector(run.test, run.scaler))
+    p = vector_to_array("probability")[1]
+    shots = scored.select(F.least(F.floor(p * 10) + 1, F.lit(10)).cast("int").alias("tenth"), p.alias("p"), "w", "make")
+    found = shots.groupBy("tenth").agg(
+        F.sum("w").alias("shots"), F.sum(F.when(F.col("make"), F.col("w")).otherwise(0)).alias("makes"),
+        (F.sum(F.col("p") * F.col("w")) / F.sum("w")).alias("mean_probability"))
+    tenths = run.test.sparkSession.range(1, 11).select(F.col("id").cast("int").alias("tenth"))
+    zero = F.lit(0).cast("bigint")
+    return tenths.join(found, "tenth", "left").select(
+        "tenth", F.coalesce("shots", zero).alias("shots"), F.coalesce("makes", zero).alias("makes"), "mean_probability",
+        (F.col("makes") / F.col("shots")).alias("make_rate"))
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the shot classifier on held-out shots."""
+    return calibration(fitted(spark, data_dir))
+
+
 def importances(spark: SparkSession, run: ModelRun) -> DataFrame:
     """Importance of each feature, scaled to sum to 100, with its rank."""
     vals = run.model.featureImportances.toArray()

@@ -8,11 +8,17 @@ hot player or team from skewing the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.labels import MAKE
+from courtside.functions.season import REG_SEASON
 from courtside.plans.shots import CLEAN_SHOT_GROUPS_SQL, clean_shot_groups
+from courtside.session import cut_lineage
+from courtside.sources import tables
 
 
 
@@ -105,6 +111,69 @@ def opponent_make_rate_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_rate_table(clean_shot_groups(spark, data_dir, names=("opponent",)), ["opponent", "year", "attempt_type"])
 
 
+def shooter_zone_consistency(spark: SparkSession, data_dir: str, min_shots: int = 10) -> DataFrame:
+    """Spread of a shooter's make rate across the four defender distances, per season.
+
+    Shooters with at least ``min_shots`` shots at every distance are ranked
+    within their season, widest spread first.
+    """
+    distances = ["1", "3", "5", "7"]
+    shooter = ["player_id", "year", "season_type"]
+    groups = clean_shot_groups(spark, data_dir, names=()).where(
+        F.col("player_id").isNotNull() & F.col("close_def_dist").isin(*distances))
+    rates = make_rate_table(groups, [*shooter, "close_def_dist"])
+    spread = F.when(F.count(F.lit(1)) > 1, F.max("make_rate") - F.min("make_rate"))
+    found = rates.groupBy(*shooter).agg(
+        F.sum("shots").alias("shots"), F.min("make_rate").alias("lowest_rate"), F.max("make_rate").alias("highest_rate"),
+        spread.alias("spread"), F.count(F.when(F.col("shots") >= min_shots, 1)).alias("_covered"))
+    ranked = F.col("_covered") == len(distances)
+    # Equal spreads are counted once per season, so the rank needs no sort of all shooters in one task.
+    widths = (found.where(ranked).groupBy("year", "season_type", F.round("spread", 12).alias("_width"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    wider = Window.partitionBy("year", "season_type").orderBy(F.desc("_width")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = widths.select(F.col("year").alias("_year"), F.col("season_type").alias("_type"), "_width",
+                          (F.coalesce(F.sum("_n").over(wider), F.lit(0)) + 1).alias("spacing_rank"))
+    same = (F.col("year").eqNullSafe(F.col("_year")) & (F.col("season_type") == F.col("_type"))
+            & (F.round("spread", 12) == F.col("_width")) & ranked)
+    return found.join(ranks, same, "left").select(*shooter, "shots", "lowest_rate", "highest_rate", "spread", "spacing_rank")
+
+
+def shooter_makes_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makes and points of each shooter and season against the average from the same kinds of shots.
+
+    The kind of a shot is its season, type and the four context buckets; its
+    expected value is the make rate of all shots of that kind.
+    """
+    context = ["year", "season_type", "attempt_type", "close_def_dist", "shot_clock", "touch_time", "dribble_range"]
+    shots = cut_lineage(clean_shot_groups(spark, data_dir, names=()).groupBy("player_id", *context).agg(
+        _weighted_count().alias("shots"), _weighted_count(_is_make()).alias("makes")))
+    average = cut_lineage(shots.groupBy(*context).agg((F.sum("makes") / F.sum("shots")).alias("_rate"))
+                          .select("_rate", *[F.col(c).alias(f"_{c}") for c in context]))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in context])
+    value = F.when(F.col("attempt_type") == "3", 3).when(F.col("attempt_type").isin("1", "2"), 2).otherwise(0)
+    expected = F.col("shots") * F.col("_rate")
+    return shots.join(average, same).groupBy("player_id", "year", "season_type").agg(
+        F.sum("shots").alias("attempts"), F.sum("makes").alias("makes"), F.sum(expected).alias("expected_makes"),
+        F.sum(F.col("makes") * value).alias("points"), F.sum(expected * value).alias("expected_points"))
+
+
+def reconcile_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked regular-season shots beside the season stat line of the same player and year."""
+    three = F.col("attempt_type") == "3"
+    tracked = (clean_shot_groups(spark, data_dir, names=("player",))
+               .where((F.col("season_type") == REG_SEASON) & F.col("player").isNotNull() & F.col("year").isNotNull())
+               .groupBy("player", "year").agg(
+                   _weighted_count().alias("tracked_attempts"), _weighted_count(_is_make()).alias("tracked_makes"),
+                   _weighted_count(three).alias("tracked_threes")))
+    # A player with several teams has a total line, which has the most games.
+    line = F.max(F.struct(F.coalesce("g", F.lit(float("-inf"))), -F.col("stat_id"), "fga", "fg", "fg3a")).alias("_line")
+    listed = tables.player_seasons(spark, data_dir).groupBy("player", "year").agg(line).select(
+        "player", "year", F.col("_line.fga").alias("listed_attempts"), F.col("_line.fg").alias("listed_makes"),
+        F.col("_line.fg3a").alias("listed_threes"))
+    return tracked.join(listed, ["player", "year"], "full").withColumn(
+        "attempts_gap", F.col("tracked_attempts") - F.col("listed_attempts"))
+
+
 def approx_distinct_shooters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct shooters per season year and type (HyperLogLog++).
 
