@@ -20,7 +20,7 @@ from courtside.functions.season import PLAYOFFS, REG_SEASON, season_type, season
 from courtside.operators.ordering import number_rows, sort_rows
 from courtside.operators.reshape import expand_counts, shot_groups, unpivot_pairs
 from courtside.plans import shots as S
-from courtside.session import cut_lineage, new_work_dir
+from courtside.session import cut_lineage, new_work_dir, reduced_side
 from courtside.sources import tables
 
 MERGED_SORT = ["game_id", "quarter", "player_id"]
@@ -75,6 +75,27 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     return paths
 
 
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored line table: one delivery of each export file."""
+    return spark.read.schema(tables.SHOT_BUCKETS).parquet(path).select(*tables.SHOT_BUCKETS.names)
+
+
+def merge_deliveries(lines: DataFrame, path: str) -> None:
+    """Merge deliveries into the line table at ``path``, replacing older ones of the same export file.
+
+    Only files whose latest delivery in ``lines`` is newer than the stored one
+    are written, each to a partition of its own, so an old delivery or a rerun
+    changes nothing.
+    """
+    spark = lines.sparkSession
+    file = F.xxhash64("file_name").alias("export")
+    spark.createDataFrame([], tables.SHOT_BUCKETS).select("*", file).write.mode("ignore").partitionBy("export").parquet(path)
+    stored = read_line_table(spark, path).groupBy("file_name").agg(F.max("landed_at").alias("_stored"))
+    latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")).join(stored, "file_name", "left")
+    newer = reduced_side(latest.where(F.col("_stored").isNull() | (F.col("landed_at") > F.col("_stored"))).drop("_stored"))
+    _partition_overwrite(lines.join(newer, ["file_name", "landed_at"], "left_semi").select(*lines.columns, file), path, ["export"])
+
+
 # --------------------------------------------------------------------------
 # Published queries: each takes (spark, data_dir) and returns a DataFrame.
 # --------------------------------------------------------------------------
@@ -136,8 +157,10 @@ def clean_shots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the latest delivery of each export file, all columns unchanged."""
-    return S.current_lines(tables.shot_buckets(spark, data_dir))
+    """Lines of the latest delivery of each export file, all columns unchanged, as merged into a stored line table."""
+    path = f"{new_work_dir(spark, 'line-table')}/lines"
+    merge_deliveries(tables.shot_buckets(spark, data_dir), path)
+    return read_line_table(spark, path)
 
 
 def merged_season_export(spark: SparkSession, data_dir: str, season_type: str = REG_SEASON) -> DataFrame:

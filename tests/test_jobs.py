@@ -162,3 +162,22 @@ def test_new_export_file_is_seen_in_the_same_session(spark):
         found = cleaning.latest_file_deliveries(spark, folder).select("file_name").distinct().count()
         assert found == len(files) - 1 + i
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_line_table_takes_only_newer_deliveries(spark):
+    """Deliveries made up from a few stored lines: a second one replaces the first, an older one changes nothing."""
+    lines = tables.shot_buckets(spark, data_dir(SMALL)).orderBy("file_name", "line_no").limit(40)
+    path = os.path.join(tempfile.mkdtemp(prefix="courtside-lines-"), "lines")
+    at = lambda rows, day: rows.withColumn("landed_at", F.to_timestamp(F.lit(f"2024-01-0{day}"))).withColumn("file_name", F.lit("f.csv"))
+    stored = lambda: sorted((r["landed_at"].day, r["line_no"]) for r in cleaning.read_line_table(spark, path).collect())
+    cleaning.merge_deliveries(at(lines, 2), path)
+    assert len(stored()) == 40
+    newer = at(lines.limit(7), 5)
+    cleaning.merge_deliveries(newer, path)
+    after = stored()
+    assert len(after) == 7 and {day for day, _ in after} == {5}
+    cleaning.merge_deliveries(at(lines, 3), path)
+    cleaning.merge_deliveries(newer, path)
+    assert stored() == after
+    cleaning.merge_deliveries(newer.withColumn("file_name", F.lit("g.csv")), path)
+    assert len(stored()) == 14
