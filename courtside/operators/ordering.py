@@ -54,6 +54,23 @@ def number_rows(df: DataFrame, by: Sequence[str | Column], name: str = "position
     return out
 
 
+def running_total(df: DataFrame, by: Sequence[str | Column], weight: str, name: str = "total") -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the row and all rows before it in the order of ``by`` (nulls last).
+
+    Like :func:`number_rows`, but a row counts ``weight`` times, so counted
+    groups get the positions of their rows without being expanded first.
+    """
+    tagged = cut_lineage(df.orderBy(*_order(by)).withColumn("_row_tag", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_part", F.shiftright("_row_tag", _LOCAL_BITS))
+    parts = tagged.groupBy("_part").agg(F.sum(weight).alias("_n"))
+    # One row per partition: a bounded table, ordered in a single small window.
+    offsets = parts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    so_far = Window.partitionBy("_part").orderBy("_row_tag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (tagged.withColumn("_within", F.sum(weight).over(so_far)).join(F.broadcast(offsets), "_part")
+                  .withColumn(name, F.col("_offset") + F.col("_within"))
+                  .drop("_row_tag", "_part", "_offset", "_within"))
+
+
 def top_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[str] = ()) -> DataFrame:
     """The ``k`` highest rows by ``by``, ties broken by ``tiebreak`` ascending."""
     return df.orderBy(F.col(by).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]).limit(k)

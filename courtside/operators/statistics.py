@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.ordering import number_rows
+from courtside.operators.ordering import running_total
 
 
 def as_value(c: Column) -> Column:
@@ -151,15 +151,16 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     """Linearly interpolated quantiles per group, computed without grouping rows.
 
     Quantile ``p`` sits at 0-based position ``p * (n - 1)`` of the group's
-    sorted values.  Values are numbered by a distributed sort
-    (:func:`number_rows`), so no group is ever gathered into one task; only
-    the two neighbours of each requested position are kept.  Output: one row
-    per group with a column ``q<i>`` per entry of ``probs``.
+    sorted values.  Equal values are counted first, then the distinct ones get
+    their positions from running counts (:func:`running_total`), so neither a
+    group nor a frequent value is ever gathered into one task; only the two
+    neighbours of each requested position are kept.  Output: one row per group
+    with a column ``q<i>`` per entry of ``probs``.
     """
     vals = long.select(F.col(group).alias("g"), as_value(F.col(value)).alias("v")).where(F.col("v").isNotNull())
-    numbered = number_rows(vals, ["g", "v"], "pos")
-    starts = numbered.groupBy("g").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
-    ranked = numbered.join(F.broadcast(starts), "g").withColumn("rank", F.col("pos") - F.col("start"))
+    counted = running_total(vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("copies")), ["g", "v"], "copies", "end")
+    starts = counted.groupBy("g").agg(F.min(F.col("end") - F.col("copies")).alias("start"), F.sum("copies").alias("n"))
+    ranked = counted.join(F.broadcast(starts), "g").select("g", "v", (F.col("end") - F.col("start")).alias("after"), "copies")
     wanted = []
     for i, p in enumerate(probs):
         at = F.lit(float(p)) * (F.col("n") - 1)
@@ -167,7 +168,8 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
                                F.ceil(at).cast("long").alias("hi"), (at - F.floor(at)).alias("frac")))
     targets = starts.select("g", F.inline(F.array(*wanted)))
     need = targets.select("g", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    picked = ranked.join(F.broadcast(need), ["g", "rank"]).select("g", "rank", "v")
+    here = (F.col("rank") < F.col("after")) & (F.col("rank") >= F.col("after") - F.col("copies"))
+    picked = ranked.join(F.broadcast(need), "g").where(here).select("g", "rank", "v")
     lo = picked.select("g", F.col("rank").alias("lo"), F.col("v").alias("vlo"))
     hi = picked.select("g", F.col("rank").alias("hi"), F.col("v").alias("vhi"))
     q = (targets.join(lo, ["g", "lo"]).join(hi, ["g", "hi"])

@@ -14,19 +14,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.recode import BUCKET_MAPS, recode
-from courtside.functions.season import PLAYOFFS, REG_SEASON, season_type, season_year
-from courtside.operators.ordering import number_rows, sort_rows
+from courtside.functions.season import PLAYOFFS, REG_SEASON, UNKNOWN, season_type, season_year
+from courtside.operators.ordering import running_total, sort_rows
 from courtside.operators.reshape import expand_counts, shot_groups, unpivot_pairs
 from courtside.plans import shots as S
 from courtside.session import cut_lineage, new_work_dir, reduced_side
 from courtside.sources import tables
+from courtside.sources.files import scan_folder
 
 MERGED_SORT = ["game_id", "quarter", "player_id"]
 MERGED_COLUMNS = ["year", "game_id", "quarter", "player_id", "player", "team", "attempt_type", "result"]
 # The merged table files hold every shot column, as the classifier needs the buckets too.
 MERGED_FILE_COLUMNS = MERGED_COLUMNS + [c for c in S.SHOT_COLUMNS if c not in (*MERGED_COLUMNS, "season_type")]
+# Columns of a CSV export file, and the fields in it that stand for a missing value.
+EXPORT_FILE = T.StructType([f for f in tables.SHOT_BUCKETS.fields if f.name not in ("file_name", "line_no", "landed_at")])
+EXPORT_NULLS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"]
 MERGED_FILES = {REG_SEASON: "merged/reg_season", PLAYOFFS: "merged/playoffs"}
 
 
@@ -54,24 +59,47 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
 
 
 def write_merged_export(shots: DataFrame, path: str, kind: str) -> None:
-    """One ordered CSV file set with a header for season type ``kind``."""
-    rows = shots.where(F.col("season_type") == F.lit(kind)).select(*MERGED_FILE_COLUMNS)
-    sort_rows(rows, MERGED_SORT).write.mode("overwrite").option("header", True).csv(path)
+    """One ordered CSV file set with a header for season type ``kind``.
+
+    ``shots`` may be weighted: then whole groups are sorted, and expanded on their way to the files.
+    """
+    weight = ["shots"] if "shots" in shots.columns else []
+    rows = sort_rows(shots.where(F.col("season_type") == F.lit(kind)).select(*MERGED_FILE_COLUMNS, *weight), MERGED_SORT)
+    (expand_counts(rows) if weight else rows).write.mode("overwrite").option("header", True).csv(path)
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Run the whole cleaning job from ``data_dir`` into ``out_dir``; return output paths."""
+    return write_clean_tables(S.quarter_lines(spark, data_dir), out_dir)
+
+
+def run_csv_cleaning(spark: SparkSession, export_dir: str, data_dir: str, out_dir: str) -> dict[str, str]:
+    """The cleaning job over a folder of headed CSV exports, with the lookups of ``data_dir``.
+
+    Each ``.csv`` file of ``export_dir`` is one current export, read by its own
+    header; its season comes from its name.
+    """
+    lines = scan_folder(spark, export_dir, "*.csv", EXPORT_FILE, nulls=EXPORT_NULLS, multi_line=True)
+    lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
+    enriched = S.enriched_lines(lines, tables.teams(spark, data_dir), tables.players(spark, data_dir))
+    return write_clean_tables(enriched, out_dir)
+
+
+def write_clean_tables(enriched: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the quarter table from enriched lines, then the shot and merged tables from what it holds."""
+    spark = enriched.sparkSession
     paths = {
         "quarter": os.path.join(out_dir, "quarter_by_quarter"),
         "shots": os.path.join(out_dir, "play_by_play"),
         "merged_reg": os.path.join(out_dir, MERGED_FILES[REG_SEASON]),
         "merged_po": os.path.join(out_dir, MERGED_FILES[PLAYOFFS]),
     }
-    write_quarter_table(S.quarter_lines(spark, data_dir), paths["quarter"])
-    write_shot_table(expand_counts(S.clean_shot_groups(spark, data_dir)), paths["shots"])
-    written = read_partitioned(spark, paths["shots"], S.SHOT_COLUMNS)
-    write_merged_export(written, paths["merged_reg"], REG_SEASON)
-    write_merged_export(written, paths["merged_po"], PLAYOFFS)
+    write_quarter_table(enriched, paths["quarter"])
+    stored = read_partitioned(spark, paths["quarter"], S.QUARTER_COLUMNS).where(F.col("season_type") != UNKNOWN)
+    shots = S.shots_of_lines(stored)
+    write_shot_table(expand_counts(shots), paths["shots"])
+    write_merged_export(shots, paths["merged_reg"], REG_SEASON)
+    write_merged_export(shots, paths["merged_po"], PLAYOFFS)
     return paths
 
 
@@ -168,12 +196,14 @@ def merged_season_export(spark: SparkSession, data_dir: str, season_type: str =
 
     Also writes one ordered CSV file set with a header per season type to a fresh folder.
     """
-    shots = cut_lineage(clean_shots(spark, data_dir))
+    shots = cut_lineage(S.clean_shot_groups(spark, data_dir))
     out = new_work_dir(spark, "merged-export")
     for kind, name in MERGED_FILES.items():
         write_merged_export(shots, f"{out}/{name}", kind)
-    rows = shots.where(F.col("season_type") == F.lit(season_type)).select(*MERGED_COLUMNS)
-    return number_rows(rows, MERGED_SORT, "position").select("position", *MERGED_COLUMNS)
+    groups = shots.where(F.col("season_type") == F.lit(season_type)).select(*MERGED_COLUMNS, "shots")
+    groups = running_total(groups, MERGED_SORT, "shots", "_end").withColumn("_before", F.col("_end") - F.col("shots"))
+    return (expand_counts(groups, index="_place").withColumn("position", F.col("_before") + F.col("_place"))
+            .select("position", *MERGED_COLUMNS))
 
 
 # --------------------------------------------------------------------------

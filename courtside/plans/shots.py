@@ -119,7 +119,11 @@ def clean_shot_groups(spark: SparkSession, data_dir: str, extra: tuple[str, ...]
     columns (such as the line key) for callers that need them; ``names``
     picks the looked-up name columns (the others are left out).
     """
-    enriched = quarter_lines(spark, data_dir, known_season_only=True, names=names)
+    return shots_of_lines(quarter_lines(spark, data_dir, known_season_only=True, names=names), extra, names)
+
+
+def shots_of_lines(enriched: DataFrame, extra: tuple[str, ...] = (), names: tuple[str, ...] = NAMES) -> DataFrame:
+    """Weighted clean shots of enriched lines (see :func:`clean_shot_groups`)."""
     cols = [c for c in SHOT_COLUMNS if c not in NAMES or c in names]
     keep = [c for c in cols if c not in ("attempt_type", "result")] + list(extra)
     groups = shot_groups(enriched, keep=keep)
