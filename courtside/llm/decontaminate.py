@@ -116,9 +116,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WORDS
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
-    """``docs`` without the documents that hold a passage of ``benchmark``; rows without a ``doc_id`` stay."""
-    hit = benchmark_hits(docs, benchmark, span, gram).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(cut_lineage(hit), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a passage of ``benchmark``; rows without a ``doc_id``, or that share one, go by their own text."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    found = benchmark_hits(docs.select(key.alias("doc_id"), "text"), benchmark, span, gram)
+    hit = cut_lineage(found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_hit")).distinct())
+    return docs.join(hit, key.eqNullSafe(F.col("_hit")), "left_anti")
 
 
 def contamination_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
