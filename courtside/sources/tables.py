@@ -1,7 +1,8 @@
 """Declared schemas of the input tables and readers that apply them.
 
 Every table is read with its schema declared up front (no inference), so a
-drifting export fails loudly instead of silently changing types.  Reads are
+column of another type fails instead of silently changing the results; a column
+that the files lack reads as null.  Reads are
 lazy: filters and projections written later reach the Parquet scan.
 """
 
