@@ -118,10 +118,14 @@ def best_fit(classes: list[tuple[float, int]], capacity: float) -> list[list[tup
 
 
 def smallest_capacity(classes: list[tuple[float, int]], shards: int, precision: float = 1e-5) -> float:
-    """Least capacity, within ``precision``, at which the classes fit into ``shards`` shards."""
+    """Least capacity, within ``precision``, at which the classes fit into ``shards`` shards.
+
+    It may be below the mean size of a shard: a group beyond the capacity has a
+    shard alone, and the others are spread over the shards that remain.
+    """
     used = lambda capacity: 1 + max((s for runs in best_fit(classes, capacity) for _, s in runs), default=-1)
-    low = sum(size * n for size, n in classes) / shards
-    high = max(2 * low, max((size for size, _ in classes), default=0.0))
+    low = min((size for size, _ in classes), default=0.0)  # here every group is alone
+    high = max(2 * sum(size * n for size, n in classes) / shards, max((size for size, _ in classes), default=0.0))
     while used(high) > shards:
         high *= 2
     while high - low > precision * high:

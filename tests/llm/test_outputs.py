@@ -57,6 +57,14 @@ def test_best_fit_decreasing():
         assert fill(got) == fill(_plain_best_fit(sizes, 100))
 
 
+def test_large_group_leaves_no_shard_empty(spark):
+    copies = spark.range(5000).selectExpr("id as doc_id", "repeat('same ', 20) as text")
+    others = spark.range(5000, 15_000).selectExpr("id as doc_id", "concat(repeat('word ', 19), id) as text")
+    filled = packing.pack_shards(copies.union(others), shards=40).groupBy("shard").agg(F.sum("size").alias("bytes")).collect()
+    *rest, largest = sorted(r["bytes"] for r in filled)
+    assert len(filled) == 40 and largest == 5000 * 116 and rest[-1] < 1.02 * rest[0]
+
+
 def test_shards_are_whole_and_even(spark):
     docs = _docs(spark)
     rows = packing.pack_shards(docs, shards=7).collect()
