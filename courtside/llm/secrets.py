@@ -42,10 +42,17 @@ PATTERNS = (
 )
 
 # A candidate needs a digit and a letter (for base64 one of either case): ordinary long words and numbers lack them.
+# In keys of one case a digit also stands next to a letter, unlike in most hyphenated titles ("top-10-places").  Runs that
+# mix cases are left to base64, and those of hexadecimal characters alone to hex.
 CLASSES = (
     CharacterClass("entropy_hex", r"(?<![0-9A-Fa-f])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}", 20, 3.0),
     CharacterClass("entropy_base64", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Z0-9+/_=-]*[a-z])"
                                      r"(?=[a-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{20,}", 20, 3.7),
+    CharacterClass("entropy_lower", r"(?<![A-Za-z0-9-])(?=[a-f0-9]*[g-z-])(?=[a-z0-9-]*?(?:[a-z][0-9]|[0-9][a-z]))"
+                                    r"[a-z0-9-]{20,}+(?![A-Z])", 20, 3.5),
+    CharacterClass("entropy_upper", r"(?<![A-Za-z0-9-])(?=[A-F0-9]*[G-Z-])(?=[A-Z0-9-]*?(?:[A-Z][0-9]|[0-9][A-Z]))"
+                                    r"[A-Z0-9-]{20,}+(?![a-z])", 20, 3.5),
+    CharacterClass("entropy_uuid", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9])", 36, 3.0),
 )
 
 # Strings that look random but are public or placeholders.
