@@ -152,9 +152,10 @@ def pack_shards(docs: DataFrame, shards: int | None = SHARDS, capacity: float |
     spare_bits = F.greatest(F.floor(F.log2(total.cast("double"))).cast("int") - (_CLASS_BITS - 1), F.lit(0))
     scale = F.pow(F.lit(2.0), spare_bits)
     groups = cut_lineage(rows.groupBy("key_a", "key_b").agg(total.alias("bytes"), (F.floor(total / scale) * scale).cast("long").alias("class")))
-    found = groups.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")).collect()
+    found = groups.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"), F.max("bytes").alias("most")).collect()
     found = sorted(found, key=lambda r: -r["class"])  # a few thousand rows at any number of documents
-    classes = [(r["bytes"] / r["n"], r["n"]) for r in found]
+    # A given capacity must hold whichever groups of a class a shard gets; even sizes need the mean.
+    classes = [(r["most"] if capacity else r["bytes"] / r["n"], r["n"]) for r in found]
     placed = best_fit(classes, capacity or smallest_capacity(classes, shards))
 
     runs, position = [], 0

@@ -65,6 +65,12 @@ def test_large_group_leaves_no_shard_empty(spark):
     assert len(filled) == 40 and largest == 5000 * 116 and rest[-1] < 1.02 * rest[0]
 
 
+def test_given_capacity_is_kept(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "concat(id + 1000, repeat('x', 4076 + int(id % 8))) as text")
+    filled = packing.pack_shards(docs, shards=None, capacity=40_995).groupBy("shard").agg(F.sum("size").alias("bytes")).collect()
+    assert sum(r["bytes"] for r in filled) == 400 * 4099.5 and max(r["bytes"] for r in filled) <= 40_995
+
+
 def test_shards_are_whole_and_even(spark):
     docs = _docs(spark)
     rows = packing.pack_shards(docs, shards=7).collect()
