@@ -34,7 +34,9 @@ class TextEncoder:
     follows it, so the ids of a text are those of its words, each with the
     space before it.  Only new words are encoded, all those of a text in one
     call; each begins at the token that holds its space.  Texts with other
-    white space before a space or at the end are encoded as a whole.
+    white space before a space or at the end are encoded as a whole, and so are
+    those that may hold an added token such as an end-of-text mark, which has
+    an id of its own wherever it stands.
     ``remembered`` bounds the number of known words.
     """
 
@@ -44,7 +46,8 @@ class TextEncoder:
     def __init__(self, path: str, remembered: int = 1_300_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # The longest part without a space: words that lack it hold no added token in any order.
+        self.added = [max(x.content.split(" "), key=len) for x in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(self._SPACE)]] = True
@@ -57,7 +60,10 @@ class TextEncoder:
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        first, *words = (text or "").split(" ")
+        text = text or ""
+        if any(part in text for part in self.added):
+            return self._encode(text).tobytes()
+        first, *words = text.split(" ")
         ids = list(map(self.known.get, words))
         missing = [i for i, x in enumerate(ids) if x is None]
         new = list(dict.fromkeys(map(words.__getitem__, missing)))

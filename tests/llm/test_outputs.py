@@ -95,13 +95,13 @@ def test_shards_are_whole_and_even(spark):
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokens.tokenizer_path())
-    plain.encode_special_tokens = True
-    texts = ["Hello there,  world\n new\tline ", None, "", " lead", "a \n  b", "<|endoftext|> don't", "naïve café 😀" * 50, "x" * 50_000, "word " * 9000, "Hello there,"]
-    rows = [(i * 3 % 10, t, 1) for i, t in enumerate(texts)]
+    texts = ["Hello there,  world\n new\tline ", None, "", " lead", "a \n  b", "<|endoftext|> don't", "one<|endoftext|>two <|endoftext|>", "naïve café 😀" * 50, "x" * 50_000, "word " * 9000, "Hello there,"]
+    rows = [(i * 3 % 11, t, 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, part long")
     path = f"{tempfile.mkdtemp()}/orc"
     tokens.write_tokens(docs, path, tokens.tokenizer_path())
     expected = {i: [*plain.encode(t or "", add_special_tokens=False).ids, tokens.END_ID] for i, t, _ in rows}
+    assert expected[4] == [50256, *plain.encode(" don't").ids, tokens.END_ID]
     assert all(r["ids"] == expected[r["doc_id"]] for r in tokens.read_tokens(spark, path).collect())
     assert [r["ids"] for r in tokens.read_tokens(spark, path, [3]).collect()] == [expected[3]]
     at = 0
