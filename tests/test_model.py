@@ -2,9 +2,10 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from courtside.operators.sampling import CHUNK_UNITS, _units, split_exact
+from courtside.operators.sampling import divide_sample, draw_count, split_exact
 from courtside.plans.model import confusion, report
 
 
@@ -55,12 +56,32 @@ def test_confusion_and_report_on_rule_predictions(spark):
     assert rep["macro avg"]["support"] == 4
 
 
-def test_split_spreads_a_heavy_vector_over_tasks(spark):
-    heavy = CHUNK_UNITS * 3 + 5
-    rows = spark.createDataFrame([(1, heavy), (2, 10)], "v long, w long")
-    units = _units(rows, ["v"], 42, "w")
-    assert units.count() == heavy + 10
-    assert units.select(F.spark_partition_id()).distinct().count() > 1
+def test_split_never_writes_out_units(spark):
+    """Ten billion shots of one kind take no longer than ten; every count stays possible."""
+    heavy = 10**10
+    rows = spark.createDataFrame([(1, heavy), (2, 10), (3, 4_000_000)], "v long, w long")
     test, train, n, n_test = split_exact(rows, ["v"], ["v"])
-    assert (n, n_test) == (heavy + 10, -(-(heavy + 10) // 5))
-    assert test.agg(F.sum("w")).first()[0] == n_test and train.agg(F.sum("w")).first()[0] == n - n_test
+    assert (n, n_test) == (heavy + 4_000_010, -(-(heavy + 4_000_010) // 5))
+    test, train = ({r["v"]: r["w"] for r in side.collect()} for side in (test, train))
+    assert sum(test.values()) == n_test and all(test.get(v, 0) + train.get(v, 0) == w for v, w in rows.collect())
+    assert abs(test[3] - 800_000) < 5 * 800
+
+
+def test_split_is_fair_over_many_buckets(spark):
+    rows = spark.range(30_000).selectExpr("id", "1 + id % 3 as w")
+    test, _, n, n_test = split_exact(rows, ["id"], ["id"])
+    assert n == 60_000 and test.agg(F.sum("w")).first()[0] == n_test
+    shares = test.groupBy((F.col("id") % 3).alias("kind")).agg(F.sum("w").alias("w")).collect()
+    assert all(abs(r["w"] / (10_000 * (r["kind"] + 1)) - 0.2) < 0.02 for r in shares)
+
+
+def test_sample_counts_follow_the_hypergeometric_law():
+    draw = np.random.default_rng(1)
+    counts = np.array([divide_sample(draw, [3, 5, 2], 4) for _ in range(20_000)])
+    assert (counts.sum(axis=1) == 4).all() and abs(counts.mean(axis=0) - [1.2, 2.0, 0.8]).max() < 0.02
+    expected = [math.comb(3, k) * math.comb(7, 4 - k) / math.comb(10, 4) for k in range(4)]
+    assert abs(np.bincount(counts[:, 0], minlength=4) / 20_000 - expected).max() < 0.015
+    for good, bad, sample in ((3, 10**10, 10**9), (10**10, 10**10, 5), (10**10, 3 * 10**10, 2 * 10**10), (10**10, 1, 10**10)):
+        some = np.array([draw_count(draw, good, bad, sample) for _ in range(300)])
+        assert (some >= max(0, sample - bad)).all() and (some <= min(good, sample)).all()
+        assert abs(some.mean() - sample * good / (good + bad)) < 0.05 * max(1, sample * good / (good + bad))
