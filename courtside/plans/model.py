@@ -13,6 +13,8 @@ however many shots there are.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.labels import MAKE, encode_label, none_of
 from courtside.functions.recode import ATTEMPT_TYPE, BUCKET_MAPS
-from courtside.functions.season import REG_SEASON
+from courtside.functions.season import PLAYOFFS, REG_SEASON
 from courtside.operators.features import minmax_scaler, minmax_value
 from courtside.operators.reshape import expand_counts
 from courtside.operators.sampling import split_exact
@@ -41,6 +43,9 @@ VECTOR = NUMERIC + ["pos"]
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 GBT_SEED = 42
+# Tree count and depth of the classifier, and the pairs that tuning compares.
+TREES, DEPTH = 20, 5
+SETTINGS = ((20, 3), (20, 6), (60, 3), (60, 6))
 
 RECODED = {**BUCKET_MAPS, "attempt_type": ATTEMPT_TYPE}
 
@@ -52,8 +57,8 @@ def qualified_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.qualified_rows(seasons, kept).select("year", "player", "pos", "stat_id")
 
 
-def positioned_groups(spark: SparkSession, data_dir: str, names: tuple[str, ...] = NAMES) -> DataFrame:
-    """Weighted regular-season shots joined with positions on (year, player).
+def positioned_groups(spark: SparkSession, data_dir: str, names: tuple[str, ...] = NAMES, kind: str = REG_SEASON) -> DataFrame:
+    """Weighted shots of season type ``kind`` joined with positions on (year, player).
 
     Every matching line gives its own rows (a total line and its stints
     multiply a player's shots); unmatched shots stay with a null position.
@@ -61,21 +66,21 @@ def positioned_groups(spark: SparkSession, data_dir: str, names: tuple[str, ...]
     rows are never shuffled for the join.
     """
     groups = clean_shot_groups(spark, data_dir, extra=tuple(LINE_KEY), names=names).where(
-        F.col("season_type") == F.lit(REG_SEASON))
+        F.col("season_type") == F.lit(kind))
     pos = reduced_side(qualified_positions(spark, data_dir).select(
         F.col("year").alias("_y"), F.col("player").alias("_p"), "pos", "stat_id"))
     cond = (F.col("year") == F.col("_y")) & (F.col("player") == F.col("_p"))
     return groups.join(pos, cond, "left").drop("_y", "_p")
 
 
-def model_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted model rows: numeric features, position indicators, label and identity.
+def model_groups(spark: SparkSession, data_dir: str, kind: str = REG_SEASON) -> DataFrame:
+    """Weighted model rows of one season type: numeric features, position indicators, label and identity.
 
     Unmapped labels become null numbers; rows with a null feature, position
     or result are dropped.  ``pos_c`` is set when none of the other four
     positions is, so hybrid positions count as centres.
     """
-    g = positioned_groups(spark, data_dir, names=("player",))
+    g = positioned_groups(spark, data_dir, names=("player",), kind=kind)
     nums = {c: F.try_element_at(F.create_map(*[F.lit(x) for kv in RECODED[c].values() for x in (kv, kv)]),
                                 F.col(c)).cast("double")
             for c in RECODED}
@@ -122,17 +127,59 @@ def prepare(spark: SparkSession, data_dir: str) -> ModelRun:
     return ModelRun(n, n_test, scaler, cut_lineage(train), cut_lineage(test))
 
 
-def train_model(run: ModelRun) -> ModelRun:
-    """Gradient-boosted trees on the weighted training vectors."""
-    data = _scaled_vector(run.train, run.scaler).withColumn("label", F.col("make").cast("double"))
-    data = data.select("features", "label", F.col("w").cast("double").alias("w")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", seed=GBT_SEED)
-    run.model = gbt.fit(data)
-    data.unpersist()
+def fit_trees(rows: DataFrame, scaler: dict, trees: int = TREES, depth: int = DEPTH) -> GBTClassificationModel:
+    """Gradient-boosted trees on weighted feature vectors (``ONE_HOT_COLUMNS`` and ``w``)."""
+    data = _scaled_vector(rows, scaler).withColumn("label", F.col("make").cast("double"))
+    data = data.select("features", "label", F.col("w").cast("double").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", maxIter=trees, maxDepth=depth,
+                             seed=GBT_SEED).fit(data)
+    finally:
+        data.unpersist()
+
+
+def train_model(run: ModelRun, trees: int = TREES, depth: int = DEPTH) -> ModelRun:
+    """Fit the classifier on the training rows of ``run``."""
+    run.model = fit_trees(run.train, run.scaler, trees, depth)
     return run
 
 
+@dataclass
+class StoredModel:
+    """A fitted classifier with the scaling that its features need."""
+
+    model: GBTClassificationModel
+    scaler: dict
+
+    def save(self, path: str) -> None:
+        """Write the model and its scaling to ``path``, where no model may be yet."""
+        spark = SparkSession.getActiveSession()
+        self.model.save(os.path.join(path, "trees"))
+        rows = [(c, float(low), float(high)) for c, (low, high) in self.scaler.items()]
+        spark.createDataFrame(rows, "feature string, min double, max double").coalesce(1).write.parquet(os.path.join(path, "scaling"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> StoredModel:
+        scaler = {r["feature"]: (r["min"], r["max"]) for r in spark.read.parquet(os.path.join(path, "scaling")).collect()}
+        return cls(GBTClassificationModel.load(os.path.join(path, "trees")), scaler)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (unscaled features and indicators) with ``probability``, that of a make."""
+        scored = self.model.transform(_scaled_vector(rows, self.scaler))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def log_loss(scored: DataFrame) -> float:
+    """Mean of -ln(probability given to what happened) over weighted, scored rows."""
+    given = F.greatest(F.when(F.col("make"), F.col("probability")).otherwise(1 - F.col("probability")), F.lit(1e-300))
+    return float(scored.agg(F.sum(-F.log(given) * F.col("w")) / F.sum("w")).first()[0])
+
+
+def right_shots() -> F.Column:
+    """Weight of a scored row if its more probable outcome happened, else 0."""
+    return F.when((F.col("probability") > 0.5) == F.col("make"), F.col("w")).otherwise(0)
+
+
 def fitted(spark: SparkSession, data_dir: str) -> ModelRun:
     return train_model(prepare(spark, data_dir))
 
@@ -229,6 +276,56 @@ def accuracy_row(pred: DataFrame) -> DataFrame:
                           "majority_rate"))
 
 
+def run_model_tuning(spark: SparkSession, data_dir: str, out_dir: str, settings: Sequence[tuple[int, int]] = SETTINGS,
+                     parallel: int = 4) -> dict[str, str]:
+    """Choose tree count and depth on validation shots, and store the model of the chosen pair.
+
+    A fifth of the training shots is set aside; each setting learns from the
+    rest and is judged by its log loss there.  The best one (ties: fewer trees,
+    then less depth) is trained on all training shots and judged on the test
+    shots, which take no part before.  Up to ``parallel`` settings are fitted
+    at a time.
+    """
+    run = prepare(spark, data_dir)
+    paths = {k: os.path.join(out_dir, k) for k in ("settings", "model")}
+    schema = "trees int, depth int, validation_rows bigint, log_loss double, chosen boolean, test_accuracy double"
+    validation, rest, n, n_validation = split_exact(run.train, ONE_HOT_COLUMNS, ONE_HOT_COLUMNS, TEST_FRACTION, SPLIT_SEED, "w")
+    validation, rest = cut_lineage(validation), cut_lineage(rest)
+    if n - n_validation < 1 or n == run.n:  # too few shots to learn, choose and test
+        raise ValueError(f"{run.n} shots are too few to tune a model")
+
+    def loss_of(setting: tuple[int, int]) -> float:
+        return log_loss(StoredModel(fit_trees(rest, run.scaler, *setting), run.scaler).score(validation))
+
+    settings = sorted(set(settings))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        losses = dict(zip(settings, pool.map(loss_of, settings)))
+    best = min(settings, key=lambda s: (losses[s], s))
+    chosen = StoredModel(fit_trees(run.train, run.scaler, *best), run.scaler)
+    chosen.save(paths["model"])
+    accuracy = chosen.score(run.test).agg(F.sum(right_shots()) / F.sum("w")).first()[0]
+    rows = [(*s, n_validation, losses[s], s == best, float(accuracy) if s == best else None) for s in settings]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(paths["settings"])
+    return paths
+
+
+def run_playoff_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Store a model of all regular-season shots and score every playoff shot with what was stored."""
+    paths = {k: os.path.join(out_dir, k) for k in ("model", "playoff_shots")}
+    rows = cut_lineage(model_groups(spark, data_dir).groupBy(*ONE_HOT_COLUMNS).agg(F.sum("w").alias("w")))
+    scaler = minmax_scaler(rows, NUMERIC, weight="w")
+    StoredModel(fit_trees(rows, scaler), scaler).save(paths["model"])
+    score_shots(spark, data_dir, paths["model"], paths["playoff_shots"])
+    return paths
+
+
+def score_shots(spark: SparkSession, data_dir: str, model_path: str, out_path: str, kind: str = PLAYOFFS) -> None:
+    """Write every complete shot of one season type with the make probability that a stored model gives it."""
+    groups = model_groups(spark, data_dir, kind).select("year", "game_id", "player_id", *NUMERIC, "pos", *INDICATORS, "make", "w")
+    scored = StoredModel.load(spark, model_path).score(groups).drop(*INDICATORS)
+    expand_counts(scored, weight="w").write.parquet(out_path)
+
+
 # --------------------------------------------------------------------------
 # Published queries
 # --------------------------------------------------------------------------
@@ -333,6 +430,19 @@ def model_shot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"])
 
 
+def tune_shot_model(spark: SparkSession, data_dir: str, settings: Sequence[tuple[int, int]] = SETTINGS) -> DataFrame:
+    """Validation loss of each (tree count, depth), and test accuracy of the chosen one."""
+    return spark.read.parquet(run_model_tuning(spark, data_dir, new_work_dir(spark, "shot-model-tuning"), settings)["settings"])
+
+
+def score_playoff_shots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makes of playoff shots per year beside those the regular-season model expects."""
+    shots = spark.read.parquet(run_playoff_scoring(spark, data_dir, new_work_dir(spark, "playoff-scores"))["playoff_shots"])
+    return shots.groupBy("year").agg(
+        F.count(F.lit(1)).alias("shots"), F.count_if("make").alias("makes"), F.sum("probability").alias("expected_makes"),
+        F.count_if((F.col("probability") > 0.5) == F.col("make")).alias("predicted_right"))
+
+
 # --------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) for the queries that SQL can state exactly.
 # --------------------------------------------------------------------------

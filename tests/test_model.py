@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from courtside.operators.sampling import divide_sample, draw_count, split_exact
+from courtside.plans import model
 from courtside.plans.model import confusion, report
+from tests.conftest import data_dir, duck
 
 
 def _weighted(spark, n):
@@ -85,3 +87,33 @@ def test_sample_counts_follow_the_hypergeometric_law():
         some = np.array([draw_count(draw, good, bad, sample) for _ in range(300)])
         assert (some >= max(0, sample - bad)).all() and (some <= min(good, sample)).all()
         assert abs(some.mean() - sample * good / (good + bad)) < 0.05 * max(1, sample * good / (good + bad))
+
+
+def test_log_loss_and_right_shots_by_hand(spark):
+    scored = spark.createDataFrame([(True, 0.8, 3), (False, 0.4, 2), (False, 0.9, 1)], "make boolean, probability double, w long")
+    assert abs(model.log_loss(scored) + (3 * math.log(0.8) + 2 * math.log(0.6) + math.log(0.1)) / 6) < 1e-12
+    assert scored.agg(F.sum(model.right_shots())).first()[0] == 5
+
+
+def test_tuning_stores_the_chosen_model(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    paths = model.run_model_tuning(spark, folder, str(tmp_path / "tuning"), settings=[(3, 2), (1, 1), (3, 2)])
+    rows = spark.read.parquet(paths["settings"]).collect()
+    run = model.prepare(spark, folder)
+    assert [(r["trees"], r["depth"]) for r in rows] == [(1, 1), (3, 2)]
+    assert {r["validation_rows"] for r in rows} == {math.ceil(0.2 * (run.n - run.n_test))}
+    best, = [r for r in rows if r["chosen"]]
+    assert best["log_loss"] == min(r["log_loss"] for r in rows)
+    stored = model.StoredModel.load(spark, paths["model"])
+    assert stored.model.getNumTrees == best["trees"] and stored.scaler == run.scaler
+    accuracy = stored.score(run.test).agg(F.sum(model.right_shots()) / F.sum("w")).first()[0]
+    assert accuracy == best["test_accuracy"] and all(r["test_accuracy"] is None for r in rows if not r["chosen"])
+
+
+def test_playoff_shots_are_scored_by_the_stored_model(spark):
+    folder = data_dir("sf0.001")
+    got = model.score_playoff_shots(spark, folder).collect()
+    rows = model._MODEL_ROWS_SQL.replace("g.season_type = 'Reg Season'", "g.season_type = 'Playoffs'")
+    shots, makes = duck(folder, rows + " SELECT sum(shots), sum(CASE WHEN make THEN shots ELSE 0 END) FROM kept_rows").iloc[0]
+    assert (sum(r["shots"] for r in got), sum(r["makes"] for r in got)) == (shots, makes) and shots > 0
+    assert all(0 <= r["expected_makes"] <= r["shots"] and 0 <= r["predicted_right"] <= r["shots"] for r in got)
