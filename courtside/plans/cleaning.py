@@ -23,7 +23,7 @@ from courtside.operators.reshape import expand_counts, shot_groups, unpivot_pair
 from courtside.plans import shots as S
 from courtside.session import cut_lineage, new_work_dir, reduced_side
 from courtside.sources import tables
-from courtside.sources.files import scan_folder
+from courtside.sources.files import scan_folder, write_table
 
 MERGED_SORT = ["game_id", "quarter", "player_id"]
 MERGED_COLUMNS = ["year", "game_id", "quarter", "player_id", "player", "team", "attempt_type", "result"]
@@ -65,7 +65,7 @@ def write_merged_export(shots: DataFrame, path: str, kind: str) -> None:
     """
     weight = ["shots"] if "shots" in shots.columns else []
     rows = sort_rows(shots.where(F.col("season_type") == F.lit(kind)).select(*MERGED_FILE_COLUMNS, *weight), MERGED_SORT)
-    (expand_counts(rows) if weight else rows).write.mode("overwrite").option("header", True).csv(path)
+    write_table(expand_counts(rows) if weight else rows, path)
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -112,16 +112,26 @@ def merge_deliveries(lines: DataFrame, path: str) -> None:
     """Merge deliveries into the line table at ``path``, replacing older ones of the same export file.
 
     Only files whose latest delivery in ``lines`` is newer than the stored one
-    are written, each to a partition of its own, so an old delivery or a rerun
-    changes nothing.
+    are replaced, each in a partition of its own.  A delivery may come in several
+    parts: of one that is stored already, the lines with new numbers are added.
+    So an old delivery or a rerun changes nothing.
     """
     spark = lines.sparkSession
     file = F.xxhash64("file_name").alias("export")
     spark.createDataFrame([], tables.SHOT_BUCKETS).select("*", file).write.mode("ignore").partitionBy("export").parquet(path)
-    stored = read_line_table(spark, path).groupBy("file_name").agg(F.max("landed_at").alias("_stored"))
-    latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")).join(stored, "file_name", "left")
-    newer = reduced_side(latest.where(F.col("_stored").isNull() | (F.col("landed_at") > F.col("_stored"))).drop("_stored"))
-    _partition_overwrite(lines.join(newer, ["file_name", "landed_at"], "left_semi").select(*lines.columns, file), path, ["export"])
+    stored = read_line_table(spark, path)
+    latest = (lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+              .join(stored.groupBy("file_name").agg(F.max("landed_at").alias("_stored")), "file_name", "left"))
+    latest = reduced_side(latest.where(F.col("_stored").isNull() | (F.col("landed_at") >= F.col("_stored")))
+                          .withColumn("_more", F.col("landed_at").eqNullSafe(F.col("_stored"))).drop("_stored"))
+    chosen = lambda more: lines.join(latest.where(F.col("_more") == more), ["file_name", "landed_at"], "left_semi").select(*lines.columns, file)
+    new, old = chosen(True).alias("new"), stored.alias("old")
+    same_line = ((F.col("new.file_name") == F.col("old.file_name")) & (F.col("new.landed_at") == F.col("old.landed_at"))
+                 & F.col("new.line_no").eqNullSafe(F.col("old.line_no")))
+    added = cut_lineage(new.join(old, same_line, "left_anti"))
+    # Rows of an export file go to few tasks, so each writes few files; large partitions are split again.
+    _partition_overwrite(chosen(False).hint("rebalance", "export"), path, ["export"])
+    added.hint("rebalance", "export").write.mode("append").partitionBy("export").parquet(path)
 
 
 # --------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from courtside.operators.statistics import grid_counts
 from courtside.plans import seasons as P
 from courtside.session import cut_lineage, new_work_dir
 from courtside.sources import tables
+from courtside.sources.files import write_table
 
 WARD_CUT = 50.0
 PCA_K_RANGE = range(1, 16)
@@ -84,25 +85,24 @@ def dendrogram_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_player_clustering(spark: SparkSession, data_dir: str, out_dir: str,
                           local_limit: int = WARD_LOCAL_LIMIT) -> dict[str, str]:
-    """The whole player clustering job; writes screens and the labelled lines."""
+    """The whole player clustering job; writes screens and the labelled lines, these as Parquet and as CSV."""
     paths = {name: os.path.join(out_dir, name)
-             for name in ("collinearity_counts", "variance_screen", "player_clusters")}
+             for name in ("collinearity_counts", "variance_screen", "labelled_lines", "player_clusters")}
     P.collinearity_counts(spark, data_dir).write.mode("overwrite").parquet(paths["collinearity_counts"])
     P.variance_filter_columns(spark, data_dir).write.mode("overwrite").parquet(paths["variance_screen"])
     seasons = tables.player_seasons(spark, data_dir)
     pts, cols, tree = _ward_tree(spark, data_dir, local_limit)
     labels = cut_tree(tree, pts, "stat_id", WARD_CUT)
     labelled = reattach_columns(labels, seasons, "stat_id", last=["cluster"])
-    labelled.write.mode("overwrite").option("header", True).csv(paths["player_clusters"])
+    labelled.write.mode("overwrite").parquet(paths["labelled_lines"])
+    write_table(spark.read.parquet(paths["labelled_lines"]), paths["player_clusters"])
     return paths
 
 
 def cluster_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole player clustering job; returns the exported labels with descriptive columns."""
     paths = run_player_clustering(spark, data_dir, new_work_dir(spark, "player-clusters"))
-    out = spark.read.option("header", True).option("inferSchema", False).csv(paths["player_clusters"])
-    return out.select(F.col("stat_id").cast("long"), "player", F.col("year").cast("long"), "team", "pos",
-                      F.col("cluster").cast("int"))
+    return spark.read.parquet(paths["labelled_lines"]).select("stat_id", "player", "year", "team", "pos", "cluster")
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, height: float = WARD_CUT) -> DataFrame:

@@ -181,3 +181,29 @@ def test_line_table_takes_only_newer_deliveries(spark):
     assert stored() == after
     cleaning.merge_deliveries(newer.withColumn("file_name", F.lit("g.csv")), path)
     assert len(stored()) == 14
+
+
+def test_line_table_takes_a_delivery_in_parts(spark):
+    """Two halves of one made-up delivery, each merged twice, give all its lines once, repeats included."""
+    lines = tables.shot_buckets(spark, data_dir(SMALL)).orderBy("file_name", "line_no").limit(40).toPandas()
+    lines = lines.assign(landed_at=lines["landed_at"].iloc[0], file_name="f.csv", line_no=[i // 2 for i in range(40)])
+    path = os.path.join(tempfile.mkdtemp(prefix="courtside-lines-"), "lines")
+    halves = [spark.createDataFrame(some.astype(object).where(some.notna(), None), tables.SHOT_BUCKETS) for some in (lines[:20], lines[20:])]
+    for half in (halves[0], halves[1], halves[0], halves[1]):
+        cleaning.merge_deliveries(half, path)
+    assert sorted(r["line_no"] for r in cleaning.read_line_table(spark, path).collect()) == lines["line_no"].tolist()
+
+
+def test_cluster_export_keeps_odd_names(spark):
+    """Names with outer spaces, quotes and a line break, made up for the test, survive the job in Parquet and in CSV."""
+    folder = tempfile.mkdtemp(prefix="courtside-names-")
+    seasons_table = tables.player_seasons(spark, data_dir("sf0.001"))
+    odd = F.concat(F.lit(' Al "Ace"\n'), "player", F.lit(" "))
+    seasons_table.withColumn("player", odd).write.parquet(os.path.join(folder, "player_seasons.parquet"))
+    paths = clusters.run_player_clustering(spark, folder, os.path.join(folder, "out"))
+    stored = {r["stat_id"]: r["player"] for r in spark.read.parquet(paths["labelled_lines"]).collect()}
+    expected = {r["stat_id"]: f' Al "Ace"\n{r["player"]} ' for r in seasons_table.collect()}
+    assert stored and all(name == expected[i] for i, name in stored.items())
+    parts = [os.path.join(paths["player_clusters"], f) for f in os.listdir(paths["player_clusters"]) if f.startswith("part-")]
+    exported = pd.concat([pd.read_csv(p) for p in parts])
+    assert dict(zip(exported["stat_id"], exported["player"])) == stored
