@@ -28,8 +28,6 @@ WARD_CUT = 50.0
 PCA_K_RANGE = range(1, 16)
 PCA_SEED = 42
 PCA_CLUSTERS = 5
-# Finish the Ward tree in one task once this many clusters remain.
-WARD_LOCAL_LIMIT = 1024
 
 # Season-average features clustered by the season-average job, fitted unscaled.
 AVERAGE_FEATURES = ["age", "gp", "gs", "min", "fgm", "fga", "fg_pct", "fg3m", "fg3a", "fg3_pct",
@@ -45,10 +43,10 @@ def _elbow_table(spark: SparkSession, curve: list[tuple[int, float]]) -> DataFra
     return spark.createDataFrame([(int(k), float(c)) for k, c in curve], "k int, cost double")
 
 
-def _ward_tree(spark: SparkSession, data_dir: str, local_limit: int = WARD_LOCAL_LIMIT):
+def _ward_tree(spark: SparkSession, data_dir: str):
     pts, cols = P.pca_points(spark, data_dir)
     pts = cut_lineage(pts)
-    tree = cut_lineage(build_ward(pts, "stat_id", cols, local_limit=local_limit))
+    tree = cut_lineage(build_ward(pts, "stat_id", cols))
     return pts, cols, tree
 
 
@@ -83,15 +81,14 @@ def dendrogram_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_nodes(tree, pts, "stat_id")
 
 
-def run_player_clustering(spark: SparkSession, data_dir: str, out_dir: str,
-                          local_limit: int = WARD_LOCAL_LIMIT) -> dict[str, str]:
+def run_player_clustering(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """The whole player clustering job; writes screens and the labelled lines, these as Parquet and as CSV."""
     paths = {name: os.path.join(out_dir, name)
              for name in ("collinearity_counts", "variance_screen", "labelled_lines", "player_clusters")}
     P.collinearity_counts(spark, data_dir).write.mode("overwrite").parquet(paths["collinearity_counts"])
     P.variance_filter_columns(spark, data_dir).write.mode("overwrite").parquet(paths["variance_screen"])
     seasons = tables.player_seasons(spark, data_dir)
-    pts, cols, tree = _ward_tree(spark, data_dir, local_limit)
+    pts, cols, tree = _ward_tree(spark, data_dir)
     labels = cut_tree(tree, pts, "stat_id", WARD_CUT)
     labelled = reattach_columns(labels, seasons, "stat_id", last=["cluster"])
     labelled.write.mode("overwrite").parquet(paths["labelled_lines"])

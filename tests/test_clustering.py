@@ -1,11 +1,13 @@
 """K-means local optimality, Ward against a naive greedy merge, tree cuts (points built here)."""
 
 import numpy as np
+import pandas as pd
 import pytest
-from hypothesis import given, settings, strategies as st
+from hypothesis import Phase, given, settings, strategies as st
 
 from courtside.operators.clustering import elbow_curve, kmeans
-from courtside.operators.hierarchy import cut_tree, dendrogram_table, ward_linkage
+from courtside.operators.hierarchy import cut_tree, dendrogram_table, scout_block, ward_linkage
+from courtside.operators.neighbours import nearest_pivot, nearest_rows
 
 
 def _points(spark, x):
@@ -32,6 +34,20 @@ def naive_ward_heights(x):
     return np.sort(out)
 
 
+def assert_greedy(x, tree):
+    """Replay the tree: every merge joins a nearest pair of the clusters of its time, whichever of several tied ones."""
+    found = {i + 1: (1.0, row) for i, row in enumerate(x.astype(float))}
+    for step, left, right, height, size in tree[["step", "left", "right", "height", "size"]].itertuples(index=False):
+        n, c = (np.array(v) for v in zip(*found.values()))
+        d = np.sqrt(2 * n[:, None] * n[None, :] / (n[:, None] + n[None, :])) * np.sqrt(((c[:, None, :] - c[None, :, :]) ** 2).sum(-1))
+        np.fill_diagonal(d, np.inf)
+        (na, ca), (nb, cb) = found.pop(left), found.pop(right)
+        own = np.sqrt(2 * na * nb / (na + nb)) * np.sqrt(((ca - cb) ** 2).sum())
+        assert abs(own - height) < 1e-9 and height <= d.min() + 1e-9 and size == na + nb
+        found[-step] = (na + nb, (na * ca + nb * cb) / (na + nb))
+    assert len(found) == 1
+
+
 def test_kmeans_k1_cost_and_blobs(spark):
     df, cols = _points(spark, np.array([[1.0], [2.0], [3.0]]))
     assert elbow_curve(df, cols, [1])[0][1] == pytest.approx(2.0)
@@ -71,13 +87,14 @@ def test_ward_small_tree_and_cut(spark):
     assert len(nodes) == 5 and nodes["parent"].isna().sum() == 1
 
 
-@pytest.mark.parametrize("local_limit,block", [(1, 8), (12, 16), (512, 256)])
-def test_ward_rounds_match_naive_greedy(spark, local_limit, block):
+@pytest.mark.parametrize("block", [8, 16, 512])
+def test_ward_rounds_match_naive_greedy(spark, block):
     rng = np.random.default_rng(11)
     x = rng.normal(size=(60, 3))
     df, cols = _points(spark, x)
-    tree = ward_linkage(df, "id", cols, local_limit=local_limit, block_size=block).orderBy("step").toPandas()
+    tree = ward_linkage(df, "id", cols, block_rows=block).orderBy("step").toPandas()
     assert len(tree) == 59
+    assert_greedy(x, tree)
     assert np.allclose(np.sort(tree["height"].to_numpy()), naive_ward_heights(x), rtol=1e-9)
     height = {-s: h for s, h in zip(tree["step"], tree["height"])}
     for _, r in tree.iterrows():
@@ -87,13 +104,44 @@ def test_ward_rounds_match_naive_greedy(spark, local_limit, block):
     assert tree["size"].iloc[-1] == 60
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.integers(2, 25), st.integers(0, 10_000))
 def test_ward_gives_n_minus_one_monotone_merges(spark, n, seed):
     x = np.random.default_rng(seed).integers(0, 4, size=(n, 2)).astype(float)   # many ties and copies
     df, cols = _points(spark, x)
-    tree = ward_linkage(df, "id", cols, local_limit=4, block_size=4).orderBy("step").toPandas()
+    tree = ward_linkage(df, "id", cols, block_rows=4).orderBy("step").toPandas()
     assert len(tree) == n - 1
-    assert np.allclose(np.sort(tree["height"].to_numpy()), naive_ward_heights(x), atol=1e-9)
+    assert_greedy(x, tree)
     labels = cut_tree(spark.createDataFrame(tree), df, "id", 1.5).toPandas()
     assert labels["cluster"].nunique() == n - int((tree["height"] <= 1.5).sum())
+
+
+def test_ward_block_skips_distant_blocks():
+    """Only blocks near a dividing plane are visited, and what is skipped is never nearer than the bound."""
+    draw = np.random.default_rng(3)
+    pivots = np.array([[0.0, 0.0], [5.0, 0.0], [100.0, 0.0], [0.0, 90.0]])
+    x = np.concatenate([p + draw.normal(size=(40, 2)) for p in pivots])
+    block = nearest_pivot(x, pivots)
+    home = pd.DataFrame({"block": 0, "rep": np.flatnonzero(block == 0), "size": 1, "c": list(x[block == 0])})
+    found = scout_block(home, pivots)
+    visited = {int(b) for v in found["visits"] for b in v}
+    assert visited <= {1} and (found["visits"].map(len) == 0).any()
+    for rep, outside, visits in found.itertuples(index=False):
+        skipped = [i for i in range(len(x)) if block[i] != 0 and block[i] not in visits]
+        assert outside <= np.sqrt(((x[skipped] - x[rep]) ** 2).sum(axis=1)).min()
+
+
+@pytest.mark.parametrize("block", [6, 512])
+def test_nearest_rows_equal_full_comparison(spark, block):
+    draw = np.random.default_rng(4)
+    x = np.concatenate([draw.normal(size=(90, 3)).round(1), np.ones((60, 3))])   # ties, and many copies of one point
+    kinds = [f"k{i % 7}" for i in range(150)]
+    kinds[:3] = ["k0"] * 3
+    df = spark.createDataFrame([(i, k, r.tolist()) for i, (k, r) in enumerate(zip(kinds, x))], "id long, kind string, c array<double>")
+    got = sorted((r["id"], r["rank"], r["near_id"], round(r["distance"], 9)) for r in nearest_rows(df, 4, block).collect())
+    expected = []
+    for i in range(150):
+        near = sorted((np.sqrt(((x[i] - x[j]) ** 2).sum()), j) for j in range(150) if kinds[j] != kinds[i])[:4]
+        expected += [(i, rank, j, round(float(d), 9)) for rank, (d, j) in enumerate(near, 1)]
+    assert got == expected
+    assert nearest_rows(df.where("kind = 'k1'"), 4, block).count() == nearest_rows(df.limit(0), 4, block).count() == 0
