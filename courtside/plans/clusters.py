@@ -10,13 +10,17 @@ season averages, after an elbow curve on standardised values.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.clustering import elbow_curve, kmeans
 from courtside.operators.features import standardize
-from courtside.operators.hierarchy import cut_tree, dendrogram_table as tree_nodes, ward_linkage as build_ward
+from courtside.operators.hierarchy import cut_tree, dendrogram_table as tree_nodes, subtree_roots, ward_linkage as build_ward
+from courtside.operators.neighbours import nearest_rows
 from courtside.operators.relational import complete, reattach_columns
 from courtside.operators.statistics import grid_counts
 from courtside.plans import seasons as P
@@ -28,6 +32,8 @@ WARD_CUT = 50.0
 PCA_K_RANGE = range(1, 16)
 PCA_SEED = 42
 PCA_CLUSTERS = 5
+SIMILAR_LINES = 10
+CUT_COUNTS = range(2, 16)
 
 # Season-average features clustered by the season-average job, fitted unscaled.
 AVERAGE_FEATURES = ["age", "gp", "gs", "min", "fgm", "fga", "fg_pct", "fg3m", "fg3a", "fg3_pct",
@@ -81,6 +87,71 @@ def dendrogram_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_nodes(tree, pts, "stat_id")
 
 
+def similar_player_seasons(spark: SparkSession, data_dir: str, k: int = SIMILAR_LINES) -> DataFrame:
+    """The ``k`` lines of other players nearest to each qualified line, by principal component scores."""
+    pts, cols = P.pca_points(spark, data_dir)
+    near = nearest_rows(pts.select(F.col("stat_id").alias("id"), F.col("player").alias("kind"), F.array(*cols).alias("c")), k)
+    return near.select(F.col("id").alias("stat_id"), "rank", F.col("near_id").alias("similar_stat_id"), "distance")
+
+
+def cut_scores(points: DataFrame, cols: Sequence[str], tree: DataFrame, counts: Sequence[int] = CUT_COUNTS) -> DataFrame:
+    """Cut heights, smallest group and silhouette of each cut of a Ward tree into ``counts`` groups.
+
+    The tree is cut once, into the largest number of groups; its last merges
+    then join these groups for every smaller number.  A line's mean squared
+    distance to a group follows from the group's size, sum and squared sum, so
+    the silhouettes take one pass over the lines.
+    """
+    spark = points.sparkSession
+    schema = "k int, cut_from double, cut_below double, smallest bigint, silhouette double"
+    n = points.count()
+    counts = sorted(k for k in set(counts) if 2 <= k < n)
+    if not counts:
+        return spark.createDataFrame([], schema)
+    most = counts[-1]
+    top = tree.where(F.col("step") >= n - most).orderBy("step").collect()  # ``most`` rows
+    height = {r["step"]: r["height"] for r in top}
+    # ``root`` names each group by its highest merge, or by its only line.
+    groups = cut_lineage(points.select("stat_id", F.array(*cols).alias("c")).join(
+        subtree_roots(tree.where(F.col("step") <= n - most), points, "stat_id"), "stat_id"))
+    sums = groups.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("c")[i]) for i in range(len(cols))]).alias("sum"),
+                                      F.sum(F.aggregate("c", F.lit(0.0), lambda a, x: a + x * x)).alias("squares")).collect()
+    fine = {r["root"]: i for i, r in enumerate(sums)}
+    size, total, squares = (np.array([r[c] for r in sums], dtype=float) for c in ("n", "sum", "squares"))
+    inside, member = {node: [i] for node, i in fine.items()}, {}
+    for done in range(n - most, n - 1):
+        if n - done in counts:
+            member[n - done] = np.array([[i in held for i in range(len(sums))] for held in inside.values()], dtype=float)
+        merge = next(r for r in top if r["step"] == done + 1)
+        inside[-merge["step"]] = inside.pop(merge["left"]) + inside.pop(merge["right"])
+
+    def silhouettes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, at = np.stack(batch["c"]), batch["root"].map(fine).to_numpy()
+            for k, held in member.items():
+                sizes, own = held @ size, held.argmax(axis=0)[at]
+                means, spread = held @ total / sizes[:, None], held @ squares / sizes
+                away = np.maximum((x * x).sum(axis=1)[:, None] - 2 * x @ means.T + spread, 0)
+                rows = np.arange(len(x))
+                a = away[rows, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
+                away[rows, own] = np.inf
+                b = away.min(axis=1)
+                score = np.where((sizes[own] > 1) & (np.maximum(a, b) > 0), (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
+                yield pd.DataFrame({"k": [k], "score": [score.sum()]})
+
+    scores = groups.select("root", "c").mapInPandas(silhouettes, "k int, score double").groupBy("k").agg((F.sum("score") / n).alias("silhouette"))
+    cuts = [(k, float(height[n - k]), float(height[n - k + 1]), int((member[k] @ size).min())) for k in counts]
+    return spark.createDataFrame(cuts, "k int, cut_from double, cut_below double, smallest bigint").join(scores, "k")
+
+
+def cluster_count_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette and cut heights of the Ward tree for 2 to 15 clusters."""
+    pts, cols, tree = _ward_tree(spark, data_dir)
+    return cut_scores(pts, cols, tree)
+
+
 def run_player_clustering(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """The whole player clustering job; writes screens and the labelled lines, these as Parquet and as CSV."""
     paths = {name: os.path.join(out_dir, name)

@@ -117,6 +117,32 @@ def collinearity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count(F.when(F.col("r") > CORRELATION_THRESHOLD, F.lit(1))).alias("high_correlations")))
 
 
+def drop_collinear(r: dict[tuple[str, str], float | None], features: list[str], threshold: float = CORRELATION_THRESHOLD) -> list[tuple]:
+    """Drop features until none correlates above ``threshold`` with another, the one with most such partners first.
+
+    Ties go to the last name.  Returns a row for each feature: its name, whether
+    it is kept, the number of its drop, its partners then, and the kept feature
+    that stands for it best (the first name on ties).
+    """
+    clash = {a: {b for b in features if a != b and r.get((a, b)) is not None and r[a, b] > threshold} for a in features}
+    left, dropped = set(features), {}
+    while True:
+        partners, worst = max((len(clash[f] & left), f) for f in left)
+        if not partners:
+            break
+        left.remove(worst)
+        dropped[worst] = (len(dropped) + 1, partners)
+    best = lambda f: min(((-r[f, k], k) for k in left if r.get((f, k)) is not None), default=(0, None))[1]
+    return [(f, f in left, *dropped.get(f, (None, 0)), best(f) if f in dropped else None) for f in features]
+
+
+def choose_uncorrelated_features(spark: SparkSession, data_dir: str, threshold: float = CORRELATION_THRESHOLD) -> DataFrame:
+    """Which of the 41 features to keep so that no two correlate above ``threshold``."""
+    r = {(row["col_a"], row["col_b"]): row["r"] for row in feature_correlation(spark, data_dir).collect()}  # 41 x 41
+    return spark.createDataFrame(drop_collinear(r, CORRELATION_FEATURES, threshold),
+                                 "feature string, kept boolean, drop_step int, clashes int, closest_kept string")
+
+
 def per_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player efficiency rating of qualified lines in 82 equal-width bins."""
     seasons = tables.player_seasons(spark, data_dir)

@@ -8,6 +8,8 @@ from hypothesis import Phase, given, settings, strategies as st
 from courtside.operators.clustering import elbow_curve, kmeans
 from courtside.operators.hierarchy import cut_tree, dendrogram_table, scout_block, ward_linkage
 from courtside.operators.neighbours import nearest_pivot, nearest_rows
+from courtside.plans.clusters import cut_scores
+from courtside.plans.seasons import drop_collinear
 
 
 def _points(spark, x):
@@ -145,3 +147,37 @@ def test_nearest_rows_equal_full_comparison(spark, block):
         expected += [(i, rank, j, round(float(d), 9)) for rank, (d, j) in enumerate(near, 1)]
     assert got == expected
     assert nearest_rows(df.where("kind = 'k1'"), 4, block).count() == nearest_rows(df.limit(0), 4, block).count() == 0
+
+
+def test_cut_scores_equal_pairwise_silhouettes(spark):
+    draw = np.random.default_rng(6)
+    x = np.concatenate([c + draw.normal(size=(n, 2)) for c, n in (([0, 0], 14), ([9, 0], 9), ([0, 12], 6), ([40, 40], 1))])
+    df, cols = _points(spark, x)
+    df = df.withColumnRenamed("id", "stat_id")
+    tree = spark.createDataFrame(ward_linkage(df, "stat_id", cols).toPandas())
+    got = {r["k"]: r for r in cut_scores(df, cols, tree).collect()}
+    assert sorted(got) == list(range(2, 16))
+    merges = tree.orderBy("step").collect()
+    groups = {i + 1: [i] for i in range(30)}
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    for m in merges:
+        groups[-m["step"]] = groups.pop(m["left"]) + groups.pop(m["right"])
+        k = len(groups)
+        if not 2 <= k <= 15:
+            continue
+        scores = []
+        for own in groups.values():
+            for i in own:
+                b = min(d[i, other].mean() for other in groups.values() if other is not own)
+                a = d[i, own].sum() / max(1, len(own) - 1)
+                scores.append((b - a) / max(a, b) if len(own) > 1 else 0.0)
+        assert got[k]["silhouette"] == pytest.approx(np.mean(scores)) and got[k]["smallest"] == min(map(len, groups.values()))
+        assert (got[k]["cut_from"], got[k]["cut_below"]) == (m["height"], merges[m["step"]]["height"])
+    assert cut_scores(df.limit(2), cols, tree.limit(1)).count() == 0
+
+
+def test_collinear_features_are_dropped_one_by_one():
+    r = {("a", "b"): 0.95, ("b", "c"): 0.96, ("c", "d"): 0.5, ("a", "c"): None, ("d", "e"): 0.91, ("b", "d"): -0.99}
+    r |= {(b, a): v for (a, b), v in r.items()}
+    assert drop_collinear(r, list("abcde")) == [
+        ("a", True, None, 0, None), ("b", False, 1, 2, "c"), ("c", True, None, 0, None), ("d", True, None, 0, None), ("e", False, 2, 1, "d")]
