@@ -19,7 +19,7 @@ SPAN_WORDS = 10
 GRAM_WORDS = 5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# The low four bits of a kept hash hold its position, modulo 16.
+# The low bits of a kept hash hold its position, modulo a power of two of at least this size.
 _PLACES = 16
 
 
@@ -29,8 +29,13 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", -1), "")
 
 
-def _gram_hash(part: Column) -> Column:
-    return F.xxhash64(part).bitwiseAND(F.lit(-_PLACES))
+def _places(span: int, gram: int) -> int:
+    """Positions to tell apart: those of the k-grams in one window."""
+    return max(_PLACES, 1 << (span - gram).bit_length())
+
+
+def _gram_hash(part: Column, places: int = _PLACES) -> Column:
+    return F.xxhash64(part).bitwiseAND(F.lit(-places))
 
 
 def _identity(part: Column) -> Column:
@@ -51,7 +56,7 @@ def benchmark_windows(benchmark: DataFrame, span: int, gram: int) -> DataFrame:
                .select("item_id", "length", F.slice("words", F.col("start"), F.col("length")).alias("window"))
                .groupBy("window", "length").agg(F.collect_set("item_id").alias("items")))
     grams = F.transform(F.sequence(F.lit(0), F.lit(span - gram)), lambda i: F.struct(
-        i.alias("offset"), _gram_hash(F.slice("window", i + 1, gram)).alias("hash")))
+        i.alias("offset"), _gram_hash(F.slice("window", i + 1, gram), _places(span, gram)).alias("hash")))
     whole = F.array(F.struct(F.lit(0).alias("offset"), _gram_hash(F.col("window")).alias("hash")))
     anchored = windows.withColumn("grams", F.when(F.col("length") == span, grams).otherwise(whole))
     least = F.array_min(F.transform("grams", lambda g: g["hash"]))
@@ -61,19 +66,19 @@ def benchmark_windows(benchmark: DataFrame, span: int, gram: int) -> DataFrame:
 
 def kept_hashes(docs: DataFrame, span: int, gram: int) -> DataFrame:
     """``doc_id``, ``position`` (from 1) and ``hash`` of the k-grams that winnowing keeps."""
-    width = span - gram + 1
+    width, places = span - gram + 1, _places(span, gram)
     grams = docs.select("doc_id", words("text").alias("words")).where(F.size("words") >= span).select(
         "doc_id", F.transform(F.sequence(F.lit(1), F.size("words") - gram + 1), lambda i: _gram_hash(
-            F.slice("words", i, gram)).bitwiseOR(F.pmod(i, F.lit(_PLACES)).cast("long"))).alias("grams"))
+            F.slice("words", i, gram), places).bitwiseOR(F.pmod(i, F.lit(places)).cast("long"))).alias("grams"))
     least = grams.select("doc_id", F.transform(F.sequence(F.lit(1), F.size("grams") - width + 1),
                                                lambda i: F.array_min(F.slice("grams", i, width))).alias("least"))
     # A window that keeps the same k-gram as the one before it adds nothing.
     news = F.transform("least", lambda x, i: F.when((i == 0) | (x != F.get("least", F.greatest(i - 1, F.lit(0)))), x))
     at = F.col("window") + 1
-    place = F.col("kept").bitwiseAND(F.lit(_PLACES - 1)).cast("int")
+    place = F.col("kept").bitwiseAND(F.lit(places - 1)).cast("int")
     return (least.select("doc_id", F.posexplode(news).alias("window", "kept")).where("kept is not null")
-            .select("doc_id", (at + F.pmod(place - at, F.lit(_PLACES))).alias("position"),
-                    F.col("kept").bitwiseAND(F.lit(-_PLACES)).alias("hash")))
+            .select("doc_id", (at + F.pmod(place - at, F.lit(places))).alias("position"),
+                    F.col("kept").bitwiseAND(F.lit(-places)).alias("hash")))
 
 
 def _all_hashes(docs: DataFrame, length: int) -> DataFrame:

@@ -2,13 +2,15 @@
 
 A batch of inserted, deleted or recounted documents becomes signed entries: the
 old count of a document with a minus, the new one with a plus.  Totals are sums
-of entries, so nothing is ever recounted.  A batch is named; its entries and
-its commit mark replace those of an earlier attempt under the same name, and
-entries without a mark are ignored, so a batch counts once however often it runs.
+of entries, so nothing is ever recounted.  A batch is named, and each attempt
+at it writes under an id of its own; its commit mark names the attempt that
+counts.  So a batch counts once however often it runs, and nothing that a stopped
+attempt left behind ever does.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,9 +23,9 @@ from courtside.session import cut_lineage, new_work_dir
 
 KEYS = ("source", "lang", "version")
 
-_ENTRIES = "doc_id long, source string, lang string, version string, documents long, tokens long, batch string"
-_ROLLUP = "source string, lang string, version string, documents long, tokens long, batch string"
-_COMMITS = "entries long, batch string"
+_ENTRIES = "doc_id long, source string, lang string, version string, documents long, tokens long, attempt string"
+_ROLLUP = "source string, lang string, version string, documents long, tokens long, attempt string"
+_COMMITS = "attempt string, entries long, batch string"
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
@@ -41,24 +43,24 @@ def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
 class TokenTotals:
     """Token totals in the folder ``path``, changed by named batches.
 
-    One writer at a time.  Batches are partitions of three tables: signed
-    entries per document, their sums per key, and the marks of finished batches.
+    One writer at a time.  Attempts are partitions of two tables, signed entries
+    per document and their sums per key; a third has the marks of finished batches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         for name, schema in (("entries", _ENTRIES), ("rollup", _ROLLUP), ("commits", _COMMITS)):
-            spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch").parquet(f"{self.path}/{name}")
+            key = schema.split()[-2]
+            spark.createDataFrame([], schema).write.mode("ignore").partitionBy(key).parquet(f"{self.path}/{name}")
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
     def _committed(self, name: str, schema: str) -> DataFrame:
-        return self._table(name, schema).join(self._table("commits", _COMMITS).select("batch"), "batch", "left_semi")
+        return self._table(name, schema).join(self._table("commits", _COMMITS).select("attempt"), "attempt", "left_semi")
 
-    def _replace(self, rows: DataFrame, name: str) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.path}/{name}"))
+    def _add(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("append").partitionBy(rows.columns[-1]).parquet(f"{self.path}/{name}")
 
     def apply(self, batch: str, present: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Commit one batch; returns False if a batch of this name was committed before.
@@ -81,7 +83,9 @@ class TokenTotals:
             if deleted is not None:
                 new = new.join(deleted.select("doc_id"), "doc_id", "left_anti")
             new = cut_lineage(new)
-        held = (self._committed("entries", _ENTRIES).groupBy("doc_id", *KEYS)
+        touched = [rows.select(F.col("doc_id").cast("long").alias("doc_id")) for rows in (new, deleted) if rows is not None]
+        touched = touched[0].union(touched[-1]) if touched else self.spark.createDataFrame([], "doc_id long")
+        held = (self._committed("entries", _ENTRIES).join(touched, "doc_id", "left_semi").groupBy("doc_id", *KEYS)
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0"))
         old = []
         if new is not None:
@@ -93,12 +97,13 @@ class TokenTotals:
             removed = rows if removed is None else removed.union(rows)
         entries = removed if new is None else new.union(removed)
         if entries is None:
-            entries = self.spark.createDataFrame([], _ENTRIES).drop("batch")
-        entries = cut_lineage(entries.withColumn("batch", F.lit(batch)))
-        self._replace(entries, "entries")
-        self._replace(entries.groupBy(*KEYS, "batch").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-                      .select(*KEYS, "documents", "tokens", "batch"), "rollup")
-        self._replace(entries.agg(F.count(F.lit(1)).alias("entries")).withColumn("batch", F.lit(batch)), "commits")
+            entries = self.spark.createDataFrame([], _ENTRIES).drop("attempt")
+        attempt = uuid.uuid4().hex
+        entries = cut_lineage(entries.withColumn("attempt", F.lit(attempt)))
+        self._add(entries, "entries")
+        self._add(entries.groupBy(*KEYS, "attempt").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+                  .select(*KEYS, "documents", "tokens", "attempt"), "rollup")
+        self._add(entries.agg(F.lit(attempt).alias("attempt"), F.count(F.lit(1)).alias("entries")).withColumn("batch", F.lit(batch)), "commits")
         return True
 
     def totals(self) -> DataFrame:

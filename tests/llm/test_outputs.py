@@ -4,6 +4,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm import mixing, packing, token_counts, tokens
@@ -123,7 +124,19 @@ def test_token_totals_after_every_kind_of_change(spark):
     assert not store.apply("load", first)
     assert store.apply("change", frame([(1, "b", "en", "v1", 12), (1, "a", "en", "v2", 8), (4, "a", "en", "v1", 1)]), spark.createDataFrame([(3,), (99,)], "doc_id long"))
     assert totals() == {("a", "en", "v1"): (2, 6), ("b", "en", "v1"): (1, 12), ("a", "en", "v2"): (1, 8)}
-    # A batch that stopped before its commit mark: its entries do not count, and a rerun replaces them.
-    store._replace(frame([(8, "z", "en", "v1", 100)]).selectExpr("source", "lang", "version", "1L as documents", "tokens", "'late' as batch"), "rollup")
+    # An attempt that stopped before its commit mark: what it wrote never counts, whatever happens before the retry.
+    late, removed = frame([(8, "z", "en", "v1", 3)]), spark.createDataFrame([(8,)], "doc_id long")
+    add = store._add
+    store._add = lambda rows, name: add(rows, name) if name != "commits" else 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        store.apply("late", late)
+    store._add = add
     assert ("z", "en", "v1") not in totals()
-    assert store.apply("late", frame([(8, "z", "en", "v1", 3)])) and totals()[("z", "en", "v1")] == (1, 3)
+    assert store.apply("between", late) and totals()[("z", "en", "v1")] == (1, 3)
+    assert store.apply("late", late) and totals()[("z", "en", "v1")] == (1, 3)
+    store._add = lambda rows, name: add(rows, name) if name != "commits" else 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        store.apply("gone", deleted=removed)
+    store._add = add
+    assert store.apply("clean", deleted=removed) and store.apply("gone", deleted=removed)
+    assert ("z", "en", "v1") not in totals() and totals()[("b", "en", "v1")] == (1, 12)
