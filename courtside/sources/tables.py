@@ -61,6 +61,9 @@ SEASON_AVERAGES = _schema(
     *[(c, D) for c in SEASON_AVERAGE_STATS],
 )
 
+# Exports of single games as delivered, one CSV text per row.
+GAME_EXPORTS = _schema(("delivery_id", L), ("file_name", S), ("landed_at", TS), ("content", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "shot_buckets": SHOT_BUCKETS,
     "teams": TEAMS,
@@ -68,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "player_pages": PLAYER_PAGES,
     "player_seasons": PLAYER_SEASONS,
     "season_averages": SEASON_AVERAGES,
+    "game_exports": GAME_EXPORTS,
 }
 
 
@@ -102,3 +106,7 @@ def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "season_averages")
+
+
+def game_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "game_exports")
