@@ -35,7 +35,7 @@ EXPORT_NULLS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"]
 MERGED_FILES = {REG_SEASON: "merged/reg_season", PLAYOFFS: "merged/playoffs"}
 
 
-def _partition_overwrite(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+def partition_overwrite(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions present."""
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -45,11 +45,11 @@ def _partition_overwrite(df: DataFrame, path: str, by: list[str], fmt: str = "pa
 
 
 def write_quarter_table(quarter: DataFrame, path: str) -> None:
-    _partition_overwrite(quarter.select(*S.QUARTER_COLUMNS), path, ["year", "season_type"])
+    partition_overwrite(quarter.select(*S.QUARTER_COLUMNS), path, ["year", "season_type"])
 
 
 def write_shot_table(shots: DataFrame, path: str) -> None:
-    _partition_overwrite(shots.select(*S.SHOT_COLUMNS), path, ["year", "season_type"])
+    partition_overwrite(shots.select(*S.SHOT_COLUMNS), path, ["year", "season_type"])
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -130,7 +130,7 @@ def merge_deliveries(lines: DataFrame, path: str) -> None:
                  & F.col("new.line_no").eqNullSafe(F.col("old.line_no")))
     added = cut_lineage(new.join(old, same_line, "left_anti"))
     # Rows of an export file go to few tasks, so each writes few files; large partitions are split again.
-    _partition_overwrite(chosen(False).hint("rebalance", "export"), path, ["export"])
+    partition_overwrite(chosen(False).hint("rebalance", "export"), path, ["export"])
     added.hint("rebalance", "export").write.mode("append").partitionBy("export").parquet(path)
 
 
