@@ -14,9 +14,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.labels import MAKE
+from courtside.functions.season import REG_SEASON
 from courtside.operators.clustering import elbow_curve, kmeans
 from courtside.operators.features import standardize
 from courtside.operators.hierarchy import cut_tree, dendrogram_table as tree_nodes, subtree_roots, ward_linkage as build_ward
@@ -24,6 +26,8 @@ from courtside.operators.neighbours import nearest_rows
 from courtside.operators.relational import complete, reattach_columns
 from courtside.operators.statistics import grid_counts
 from courtside.plans import seasons as P
+from courtside.plans.model import join_positions
+from courtside.plans.shots import clean_shot_groups
 from courtside.session import cut_lineage, new_work_dir
 from courtside.sources import tables
 from courtside.sources.files import write_table
@@ -189,6 +193,30 @@ def cluster_profiles(spark: SparkSession, data_dir: str, height: float = WARD_CU
     return means.join(common, "cluster").select("first_stat_id", "lines", F.col("_most.pos").alias("pos"), "feature", "mean_z")
 
 
+def archetype_rates(shots: DataFrame) -> DataFrame:
+    """Shots, make rate and share of each cluster's shots by shot type and defender distance.
+
+    ``shots`` is weighted and carries ``first_stat_id``, the name of its cluster
+    (null for shots without one).
+    """
+    groups = shots.groupBy("first_stat_id", "attempt_type", "close_def_dist").agg(
+        F.sum("shots").alias("shots"), F.sum(F.when(F.col("result") == MAKE, F.col("shots")).otherwise(0)).alias("makes"))
+    # One row per cluster, shot type and distance: the window sees counts, not shots.
+    total = F.sum("shots").over(Window.partitionBy("first_stat_id"))
+    return groups.select("first_stat_id", "attempt_type", "close_def_dist", "shots", "makes", (F.col("makes") / F.col("shots")).alias("make_rate"),
+                         (F.col("shots") / total).alias("shot_share"))
+
+
+def archetype_shooting(spark: SparkSession, data_dir: str, height: float = WARD_CUT) -> DataFrame:
+    """How the players of each Ward cluster shoot by shot type and defender distance."""
+    pts, _, tree = _ward_tree(spark, data_dir)
+    labels = cut_lineage(cut_tree(tree, pts, "stat_id", height))
+    first = labels.groupBy("cluster").agg(F.min("stat_id").alias("first_stat_id"))
+    lines = pts.select("stat_id", "year", "player").join(labels.join(first, "cluster"), "stat_id").select("year", "player", "first_stat_id")
+    groups = clean_shot_groups(spark, data_dir, names=("player",)).where(F.col("season_type") == REG_SEASON)
+    return archetype_rates(join_positions(groups, lines))
+
+
 def pca_cluster_grid(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
     """Qualified lines per k=5 cluster on a grid of the first two component scores.
 

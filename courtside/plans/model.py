@@ -57,30 +57,38 @@ def qualified_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.qualified_rows(seasons, kept).select("year", "player", "pos", "stat_id")
 
 
-def positioned_groups(spark: SparkSession, data_dir: str, names: tuple[str, ...] = NAMES, kind: str = REG_SEASON) -> DataFrame:
-    """Weighted shots of season type ``kind`` joined with positions on (year, player).
+def join_positions(groups: DataFrame, lines: DataFrame) -> DataFrame:
+    """Shots with the further columns (such as ``pos``) of the season lines that match in year and player.
 
     Every matching line gives its own rows (a total line and its stints
-    multiply a player's shots); unmatched shots stay with a null position.
-    The position side is size-checked and broadcast, so the hot shooter's
-    rows are never shuffled for the join.
+    multiply a player's shots); unmatched shots stay with nulls.  The lines are
+    broadcast by their size, so the hot shooter's rows are never shuffled for
+    the join.
     """
+    lines = reduced_side(lines.withColumnsRenamed({"year": "_y", "player": "_p"}))
+    cond = (F.col("year") == F.col("_y")) & (F.col("player") == F.col("_p"))
+    return groups.join(lines, cond, "left").drop("_y", "_p")
+
+
+def positioned_groups(spark: SparkSession, data_dir: str, names: tuple[str, ...] = NAMES, kind: str = REG_SEASON) -> DataFrame:
+    """Weighted shots of season type ``kind`` joined with the positions of qualified lines."""
     groups = clean_shot_groups(spark, data_dir, extra=tuple(LINE_KEY), names=names).where(
         F.col("season_type") == F.lit(kind))
-    pos = reduced_side(qualified_positions(spark, data_dir).select(
-        F.col("year").alias("_y"), F.col("player").alias("_p"), "pos", "stat_id"))
-    cond = (F.col("year") == F.col("_y")) & (F.col("player") == F.col("_p"))
-    return groups.join(pos, cond, "left").drop("_y", "_p")
+    return join_positions(groups, qualified_positions(spark, data_dir))
 
 
 def model_groups(spark: SparkSession, data_dir: str, kind: str = REG_SEASON) -> DataFrame:
-    """Weighted model rows of one season type: numeric features, position indicators, label and identity.
+    """Weighted model rows of one season type: numeric features, position indicators, label and identity."""
+    return model_rows(positioned_groups(spark, data_dir, names=("player",), kind=kind))
+
+
+def model_rows(g: DataFrame) -> DataFrame:
+    """Weighted shots with positions as model rows.
 
     Unmapped labels become null numbers; rows with a null feature, position
     or result are dropped.  ``pos_c`` is set when none of the other four
     positions is, so hybrid positions count as centres.
     """
-    g = positioned_groups(spark, data_dir, names=("player",), kind=kind)
     nums = {c: F.try_element_at(F.create_map(*[F.lit(x) for kv in RECODED[c].values() for x in (kv, kv)]),
                                 F.col(c)).cast("double")
             for c in RECODED}
@@ -114,6 +122,11 @@ def _scaled_vector(df: DataFrame, scaler: dict) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> ModelRun:
+    """Scaled and split model rows of the regular-season shots (see :func:`prepare_rows`)."""
+    return prepare_rows(model_groups(spark, data_dir))
+
+
+def prepare_rows(rows: DataFrame) -> ModelRun:
     """Fit the scaler over all model rows, then split them 80/20.
 
     Shots with the same feature vector and label are interchangeable, so the
@@ -121,7 +134,7 @@ def prepare(spark: SparkSession, data_dir: str) -> ModelRun:
     split then draws each shot's key from (vector, label, repeat number).
     Membership is a pure function of the data and the seed.
     """
-    rows = cut_lineage(model_groups(spark, data_dir).groupBy(*ONE_HOT_COLUMNS).agg(F.sum("w").alias("w")))
+    rows = cut_lineage(rows.groupBy(*ONE_HOT_COLUMNS).agg(F.sum("w").alias("w")))
     scaler = minmax_scaler(rows, NUMERIC, weight="w")
     test, train, n, n_test = split_exact(rows, ONE_HOT_COLUMNS, ONE_HOT_COLUMNS, TEST_FRACTION, SPLIT_SEED, "w")
     return ModelRun(n, n_test, scaler, cut_lineage(train), cut_lineage(test))
@@ -407,7 +420,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_model(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """The whole classifier job: write test predictions, confusion, report, importances and metrics."""
-    run = fitted(spark, data_dir)
+    return write_evaluation(spark, fitted(spark, data_dir), out_dir)
+
+
+def write_evaluation(spark: SparkSession, run: ModelRun, out_dir: str) -> dict[str, str]:
+    """Write what a fitted model does on its held-out shots."""
     pred = cut_lineage(predictions(run))
     conf = cut_lineage(confusion(pred))
     paths = {k: os.path.join(out_dir, k) for k in ("predictions", "confusion", "report", "importance", "metrics")}
@@ -435,6 +452,31 @@ def tune_shot_model(spark: SparkSession, data_dir: str, settings: Sequence[tuple
     return spark.read.parquet(run_model_tuning(spark, data_dir, new_work_dir(spark, "shot-model-tuning"), settings)["settings"])
 
 
+def backtest_shot_model(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFrame:
+    """Each year's shots judged by a model that learned from all earlier years only.
+
+    Scaling, too, is fitted on the earlier years.  Shots are counted per feature
+    vector and year once, so a further year adds a small fit and no scan of the
+    shots; up to ``parallel`` years are fitted at a time.
+    """
+    rows = cut_lineage(model_groups(spark, data_dir).where("year is not null").groupBy("year", *ONE_HOT_COLUMNS).agg(F.sum("w").alias("w")))
+    years = sorted(r["year"] for r in rows.select("year").distinct().collect())
+
+    def judge(year: int) -> tuple:
+        earlier = rows.where(F.col("year") < year).groupBy(*ONE_HOT_COLUMNS).agg(F.sum("w").alias("w"))
+        scaler = minmax_scaler(earlier, NUMERIC, weight="w")
+        scored = StoredModel(fit_trees(earlier, scaler), scaler).score(rows.where(F.col("year") == year)).persist(StorageLevel.MEMORY_AND_DISK)
+        found = scored.agg(F.sum("w"), F.sum(F.when(F.col("make"), F.col("w")).otherwise(0)), F.sum(right_shots()) / F.sum("w"),
+                           F.sum(F.col("probability") * F.col("w"))).first()
+        loss = log_loss(scored)
+        scored.unpersist()
+        return year, earlier.agg(F.sum("w")).first()[0], found[0], found[1], float(found[2]), loss, float(found[3])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        judged = list(pool.map(judge, years[1:]))
+    return spark.createDataFrame(judged, "year long, train_rows long, test_rows long, test_makes long, accuracy double, log_loss double, expected_makes double")
+
+
 def score_playoff_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes of playoff shots per year beside those the regular-season model expects."""
     shots = spark.read.parquet(run_playoff_scoring(spark, data_dir, new_work_dir(spark, "playoff-scores"))["playoff_shots"])
