@@ -9,7 +9,8 @@ expression on one row, so a scan needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,19 +64,34 @@ ALLOWED = (
 )
 
 
+# Matches whose places are summed up together; longer lists would be copied at every step.
+_BLOCK = 512
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, although lambdas inside ``use`` refer to it again and again."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, regex: str) -> Column:
     """``start`` (code points from 0) and ``match`` of the leftmost non-overlapping matches."""
+    spans = "array<struct<start:int,match:string>>"
     found = F.regexp_extract_all(text, F.lit(regex), F.lit(0))
-    gaps = F.split(text, regex, -1)
-    step = F.aggregate(
-        F.arrays_zip(found.alias("match"), F.slice(gaps, 1, F.size(found)).alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("out")),
-        lambda s, x: F.struct(
-            (s["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-            F.concat(s["out"], F.array(F.struct((s["at"] + F.length(x["gap"])).alias("start"),
-                                                x["match"].alias("match")))).alias("out")),
-        lambda s: s["out"])
-    return F.when(text.rlike(regex), step).otherwise(F.array().cast("array<struct<start:int,match:string>>"))
+    pairs = F.filter(F.arrays_zip(found.alias("match"), F.split(text, regex, -1).alias("gap")), lambda x: x["match"].isNotNull())
+
+    def place(state: Column, x: Column) -> Column:
+        start = state["at"] + F.length(x["gap"])
+        return F.struct((start + F.length(x["match"])).alias("at"),
+                        F.concat(state["out"], F.array(F.struct(start.alias("start"), x["match"].alias("match")))).alias("out"))
+
+    def place_block(state: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast(spans).alias("out")), place)
+        return _once(placed, lambda p: F.struct(p["at"].alias("at"), F.concat(state["out"], F.array(p["out"])).alias("out")))
+
+    blocks = _once(pairs, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(_BLOCK)), lambda i: F.slice(p, i, _BLOCK)))
+    placed = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("out")), place_block,
+                         lambda s: F.flatten(s["out"]))
+    return F.when(text.rlike(regex), placed).otherwise(F.array().cast(spans))
 
 
 def _pattern_spans(text: Column, order: int, pattern: Pattern) -> Column:
@@ -91,38 +107,42 @@ def high_entropy_ranges(candidate: Column, window: int, bits: float) -> Column:
     """``start`` and ``end`` of the merged windows of ``candidate`` with at least ``bits`` of entropy.
 
     The entropy of a window of w characters is log2(w) - s / w, where s is the
-    sum of n * log2(n) over the counts n of its characters.  A step changes s
-    only by the terms of the entering and the leaving character.
+    sum of n * log2(n) over the counts n of its characters.  The counts are
+    carried along: a step changes those of the entering and the leaving
+    character, and s by their terms.
     """
-    chars = F.split(candidate, "")
-    term = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-    count = lambda part, c: F.size(F.filter(part, lambda x: x == c))
+    terms = F.array(*[F.lit(n * math.log2(n) if n > 1 else 0.0) for n in range(window + 2)])
+    most = F.lit(window * (math.log2(window) - bits) + 1e-9)
     ranges = "array<struct<start:int,end:int>>"
-    most = F.lit(window) * (F.log2(F.lit(float(window))) - F.lit(bits)) + F.lit(1e-9)
-
-    def step(state: Column, i: Column) -> Column:
-        before = F.slice(chars, F.greatest(i - window, F.lit(0)) + 1, F.least(i, F.lit(window)))
-        enters, leaves = F.get(chars, i), F.when(i >= window, F.get(chars, i - window))
-        n_out = F.when(leaves.isNull(), F.lit(0)).otherwise(count(before, leaves))
-        n_in = count(before, enters) - F.when(leaves == enters, F.lit(1)).otherwise(F.lit(0))
-        total = (state["sum"] - term(n_out) + term(n_out - 1) - term(n_in) + term(n_in + 1)).alias("sum")
-        start, hit = i - (window - 1), (i >= window - 1) & (total <= most)
-        joins = hit & (start <= state["end"])
-        return F.struct(
-            total,
-            F.when(hit & ~joins, start).otherwise(state["start"]).alias("start"),
-            F.when(hit, i + 1).otherwise(state["end"]).alias("end"),
-            F.when(hit & ~joins & (state["end"] > 0),
-                   F.concat(state["done"], F.array(F.struct(state["start"].alias("start"), state["end"].alias("end")))))
-            .otherwise(state["done"]).alias("done"))
-
-    return F.aggregate(
-        F.sequence(F.lit(0), F.length(candidate) - 1),
-        F.struct(F.lit(0.0).alias("sum"), F.lit(-1).alias("start"), F.lit(-1).alias("end"),
-                 F.array().cast(ranges).alias("done")),
-        step,
-        lambda s: F.when(s["end"] > 0, F.concat(s["done"], F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
-        .otherwise(s["done"]))
+
+    def scan(letters: Column, places: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            enters, leaves = F.get(places, i), F.coalesce(F.get(places, i - window), F.lit(-1))
+            n_in, n_out = F.get(state["counts"], enters), F.coalesce(F.get(state["counts"], leaves), F.lit(0))
+            change = F.get(terms, n_in + 1) - F.get(terms, n_in) + F.get(terms, F.greatest(n_out - 1, F.lit(0))) - F.get(terms, n_out)
+            total = state["sum"] + F.when(enters == leaves, 0.0).otherwise(change)
+            counts = F.transform(state["counts"], lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int"))
+            start, hit = i - (window - 1), (i >= window - 1) & (total <= most)
+            joins = hit & (start <= state["end"])
+            return F.struct(
+                counts.alias("counts"), total.alias("sum"),
+                F.when(hit & ~joins, start).otherwise(state["start"]).alias("start"),
+                F.when(hit, i + 1).otherwise(state["end"]).alias("end"),
+                F.when(hit & ~joins & (state["end"] > 0),
+                       F.concat(state["done"], F.array(F.struct(state["start"].alias("start"), state["end"].alias("end")))))
+                .otherwise(state["done"]).alias("done"))
+
+        return F.aggregate(
+            F.sequence(F.lit(0), F.size(places) - 1),
+            F.struct(F.transform(letters, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(-1).alias("start"),
+                     F.lit(-1).alias("end"), F.array().cast(ranges).alias("done")),
+            step,
+            lambda s: F.when(s["end"] > 0, F.concat(s["done"], F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
+            .otherwise(s["done"]))
+
+    place = lambda letters: lambda c: (F.array_position(letters, c) - 1).cast("int")
+    return _once(F.split(candidate, ""), lambda chars: _once(F.array_distinct(chars), lambda letters: _once(
+        F.transform(chars, place(letters)), lambda places: scan(letters, places))))
 
 
 def _entropy_spans(text: Column, order: int, group: CharacterClass, allowed: Sequence[str]) -> Column:
