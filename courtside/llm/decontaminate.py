@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import read
+from courtside.llm.tables import free_name, read
 from courtside.session import cut_lineage
 
 SPAN_WORDS = 10
@@ -124,8 +124,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WO
     """``docs`` without the documents that hold a passage of ``benchmark``; rows without a ``doc_id``, or that share one, go by their own text."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text"))
     found = benchmark_hits(docs.select(key.alias("doc_id"), "text"), benchmark, span, gram)
-    hit = cut_lineage(found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_hit")).distinct())
-    return docs.join(hit, key.eqNullSafe(F.col("_hit")), "left_anti")
+    name = free_name(docs, "hit")
+    hit = cut_lineage(found.where(F.size("hits") > 0).select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(hit, key.eqNullSafe(F.col(name)), "left_anti")
 
 
 def contamination_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:

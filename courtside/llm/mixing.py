@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import read
+from courtside.llm.tables import all_columns, read
 from courtside.session import cut_lineage
 
 TEMPERATURE = 0.7
@@ -66,18 +66,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tem
     """
     rates = cut_lineage(repetition_rates(docs, weights, temperature, epochs)
                         .select(F.col("source").alias("_source"), _cumulative("rate").alias("_below")))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    key = F.coalesce(F.col("row.doc_id").cast("string"), F.concat(F.lit("text "), text("row.text")))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(2 ** 53))
-    order = F.xxhash64(F.lit(seed), F.lit("order"), key, "_copy")
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != copy]
-    return (docs.withColumn("_draw", draw)
-            .join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source")))
-            .withColumn("_count", F.size(F.filter("_below", lambda below: below <= F.col("_draw"))))
-            .where("_count > 0").drop("_below", "_source")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-            .withColumn("_order", order)
-            .repartition("_order").sortWithinPartitions("_order")
-            .select(*columns, *([F.col("_copy").alias(copy)] if copy else [])))
+    # Rows travel as one struct, so that their columns can have any names.
+    return (docs.select(F.struct(*all_columns(docs)).alias("row")).withColumn("draw", draw)
+            .join(rates, F.col("row.source").cast("string").eqNullSafe(F.col("_source")))
+            .withColumn("count", F.size(F.filter("_below", lambda below: below <= F.col("draw"))))
+            .where("count > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("number"))
+            .withColumn("order", F.xxhash64(F.lit(seed), F.lit("order"), key, "number"))
+            .repartition("order").sortWithinPartitions("order")
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != copy], *([F.col("number").alias(copy)] if copy else [])))
 
 
 def mixture_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import read
+from courtside.llm.tables import all_columns, free_name, read
 from courtside.operators.ordering import number_rows
 from courtside.session import cut_lineage
 
@@ -178,11 +178,16 @@ def pack_shards(docs: DataFrame, shards: int | None = SHARDS, capacity: float |
 
 
 def write_shards(docs: DataFrame, packed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write ``docs`` (distinct ids) to one folder per shard, cut into files by slot."""
-    dealt = packed.select("doc_id", F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
-    (docs.join(dealt, "doc_id").withColumn("_file", F.floor(F.col("_slot") / rows_per_file))
-     .repartition("_shard", "_file").sortWithinPartitions("_shard", "_slot")
-     .drop("_slot", "_file").withColumnRenamed("_shard", "shard").write.partitionBy("shard").parquet(path))
+    """Write ``docs`` (distinct ids) to one folder per shard, cut into files by slot.
+
+    The folders are named ``shard=0`` and so on, with underscores after
+    ``shard`` if ``docs`` has a column of that name.
+    """
+    folder = free_name(docs, "shard")
+    rows = docs.select("doc_id", F.struct(*all_columns(docs)).alias("row")).join(packed.select("doc_id", "shard", "slot"), "doc_id")
+    (rows.withColumn("file", F.floor(F.col("slot") / rows_per_file))
+     .repartition("shard", "file").sortWithinPartitions("shard", "slot")
+     .select("row.*", F.col("shard").alias(folder)).write.partitionBy(folder).parquet(path))
 
 
 def shards_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:

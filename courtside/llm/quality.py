@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import read
+from courtside.llm.tables import all_columns, free_name, read
 
 TRAINING_DOCUMENTS = 4000
 THRESHOLD = 0.7
@@ -196,8 +196,8 @@ def score_quality(docs: DataFrame, model: PassageAttention | float, score: str =
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` whose score reaches ``threshold``, by a classifier trained on their own labelled rows."""
-    scored = score_quality(docs, train_quality(docs, labels), "_score")
-    return scored.where(F.col("_score") >= threshold).select(*docs.columns)
+    score = free_name(docs, "score")
+    return score_quality(docs, train_quality(docs, labels), score).where(F.col(score) >= threshold).select(*all_columns(docs))
 
 
 def quality_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:

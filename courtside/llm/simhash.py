@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.bktree import Forest
 from courtside.llm.components import connected_components, local_roots
-from courtside.llm.tables import read, split_buckets, whole_groups
+from courtside.llm.tables import all_columns, read, split_buckets, whole_groups
 from courtside.session import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -131,9 +131,10 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distan
     found = near_duplicates(docs.select("doc_id", "text"), shingle_words, distance)
     rows = found.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
     rows = cut_lineage(rows)
-    once = docs.join(rows.where("n = 1"), "doc_id", "left_semi")
-    again = docs.join(rows.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.union(again).union(docs.where("doc_id is null")).select(*docs.columns)
+    columns = all_columns(docs)
+    once = docs.join(rows.where("n = 1"), "doc_id", "left_semi").select(*columns)
+    again = docs.join(rows.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*columns)
+    return once.union(again).union(docs.where("doc_id is null"))
 
 
 def near_duplicates_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.session import cut_lineage
@@ -15,6 +15,19 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def all_columns(rows: DataFrame) -> list[Column]:
+    """Every column of ``rows``, whatever characters its name holds."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in rows.columns]
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``rows`` has such a column."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def split_buckets(rows: DataFrame, bucket: Sequence[str], member: str, limit: int) -> DataFrame:
     """Deal the rows of every bucket into tiles of at most about ``2 * limit`` rows.
 
