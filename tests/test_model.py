@@ -117,3 +117,16 @@ def test_playoff_shots_are_scored_by_the_stored_model(spark):
     shots, makes = duck(folder, rows + " SELECT sum(shots), sum(CASE WHEN make THEN shots ELSE 0 END) FROM kept_rows").iloc[0]
     assert (sum(r["shots"] for r in got), sum(r["makes"] for r in got)) == (shots, makes) and shots > 0
     assert all(0 <= r["expected_makes"] <= r["shots"] and 0 <= r["predicted_right"] <= r["shots"] for r in got)
+
+
+def test_backtest_learns_from_earlier_years_only(spark):
+    """Counts equal those of the model rows, and every judged year has earlier ones."""
+    folder = data_dir("sf0.001")
+    rows = {r["year"]: (r["n"], r["makes"]) for r in model.model_groups(spark, folder).where("year is not null").groupBy("year").agg(
+        F.sum("w").alias("n"), F.sum(F.when(F.col("make"), F.col("w")).otherwise(0)).alias("makes")).collect()}
+    years = sorted(rows)
+    got = {r["year"]: r for r in model.backtest_shot_model(spark, folder).collect()}
+    assert sorted(got) == years[1:]
+    for year, r in got.items():
+        assert (r["train_rows"], r["test_rows"], r["test_makes"]) == (sum(rows[y][0] for y in years if y < year), *rows[year])
+        assert 0 <= r["accuracy"] <= 1 and 0 <= r["expected_makes"] <= r["test_rows"] and r["log_loss"] > 0
