@@ -69,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "teams": TEAMS,
     "players": PLAYERS,
     "player_pages": PLAYER_PAGES,
+    "page_retries": PLAYER_PAGES,
     "player_seasons": PLAYER_SEASONS,
     "season_averages": SEASON_AVERAGES,
     "game_exports": GAME_EXPORTS,
@@ -100,6 +101,10 @@ def player_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_pages")
 
 
+def page_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "page_retries")
+
+
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_seasons")
 

@@ -119,7 +119,7 @@ def test_playoff_shots_are_scored_by_the_stored_model(spark):
     assert all(0 <= r["expected_makes"] <= r["shots"] and 0 <= r["predicted_right"] <= r["shots"] for r in got)
 
 
-def test_backtest_learns_from_earlier_years_only(spark):
+def test_backtest_counts(spark):
     """Counts equal those of the model rows, and every judged year has earlier ones."""
     folder = data_dir("sf0.001")
     rows = {r["year"]: (r["n"], r["makes"]) for r in model.model_groups(spark, folder).where("year is not null").groupBy("year").agg(
