@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from courtside.functions.recode import BUCKET_MAPS, COUNT_COLUMNS
 from courtside.plans import cleaning, clusters, model, names, reports, seasons
 from courtside.plans.shots import current_lines, enriched_lines
 from courtside.sources import tables
@@ -208,3 +209,15 @@ def test_cluster_export_keeps_odd_names(spark):
     parts = [os.path.join(paths["player_clusters"], f) for f in os.listdir(paths["player_clusters"]) if f.startswith("part-")]
     exported = pd.concat([pd.read_csv(p) for p in parts])
     assert dict(zip(exported["stat_id"], exported["player"])) == stored
+
+
+def test_merged_files_stay_small_with_many_shots(spark):
+    """One made-up line of 300,000 shots: as plain text these would take over 20 MB."""
+    line = {c: 0 for c in COUNT_COLUMNS} | {"fg3m": 100_000, "fg3a": 300_000, "year": 2024, "game_id": 1, "quarter": 1, "player_id": 7}
+    names = {c: "someone" for c in ("team", "opponent", "player", *BUCKET_MAPS)} | {"season_type": "Playoffs"}
+    types = ", ".join([f"{c} long" for c in line] + [f"{c} string" for c in names])
+    path = os.path.join(tempfile.mkdtemp(prefix="courtside-merged-"), "playoffs")
+    cleaning.write_merged_export(spark.createDataFrame([(*line.values(), *names.values())], types), path, "Playoffs")
+    stored = spark.read.option("header", True).csv(path)
+    assert {r["result"]: r["count"] for r in stored.groupBy("result").count().collect()} == {"Make": 100_000, "Miss": 200_000}
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 1_000_000
