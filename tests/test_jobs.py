@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from courtside.functions.recode import BUCKET_MAPS, COUNT_COLUMNS
+from courtside.operators.ordering import running_total
 from courtside.plans import cleaning, clusters, model, names, reports, seasons
 from courtside.plans.shots import current_lines, enriched_lines
 from courtside.sources import tables
@@ -221,3 +222,11 @@ def test_merged_files_stay_small_with_many_shots(spark):
     stored = spark.read.option("header", True).csv(path)
     assert {r["result"]: r["count"] for r in stored.groupBy("result").count().collect()} == {"Make": 100_000, "Miss": 200_000}
     assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 1_000_000
+
+
+def test_running_total_shuffles_rows_once(spark):
+    df = spark.range(1000, numPartitions=5).select((F.col("id") * 7 % 1000).alias("key"), (F.col("id") % 3).alias("n"))
+    got = running_total(df, ["key"], "n")
+    assert got.orderBy("key").toPandas()["total"].tolist() == df.orderBy("key").toPandas()["n"].cumsum().tolist()
+    plan = got._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert plan.count("Exchange hashpartitioning(_part") == 1  # that of the sums of the sorted parts
