@@ -230,3 +230,10 @@ def test_running_total_shuffles_rows_once(spark):
     assert got.orderBy("key").toPandas()["total"].tolist() == df.orderBy("key").toPandas()["n"].cumsum().tolist()
     plan = got._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
     assert plan.count("Exchange hashpartitioning(_part") == 1  # that of the sums of the sorted parts
+
+
+def test_recovered_names_are_filled_in_before_lines_become_shots(spark):
+    folder = data_dir(SMALL)
+    lines = names.filled_lines(spark, folder)
+    assert lines.count() == current_lines(tables.shot_buckets(spark, folder)).where("file_name rlike '_(reg|po)_'").count()
+    assert lines.where("name_source = 'pages'").count() > 0 == lines.where("name_source is null and player is not null").count()
