@@ -33,16 +33,21 @@ from courtside.plans.shots import SHOT_COLUMNS, enriched_lines, first_players, n
 from courtside.session import reduced_side
 from courtside.sources import tables
 
+# Files of one micro-batch by size: a backlog of many small files takes few batches.
+BATCH_SIZE = 256 * 1024 * 1024
 FILE = "file_name"
 DELIVERY = [FILE, "landed_at"]
 _MANIFEST = "file_name string, landed_at timestamp, batch_id long"
 
 
-def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
-    """A stream of export lines from files landing under ``landing`` (a folder or glob)."""
-    return (spark.readStream.schema(tables.SHOT_BUCKETS)
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(landing))
+def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of export lines from files landing under ``landing`` (a folder or glob).
+
+    A micro-batch takes up to ``BATCH_SIZE`` bytes of files, however small they are, or
+    ``files_per_batch`` files.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(tables.SHOT_BUCKETS).option(*limit).parquet(landing)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -86,7 +91,7 @@ class LatestDeliverySink:
 
 
 def start_latest_delivery(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                          transform: Callable[[DataFrame], DataFrame], files_per_batch: int = 8,
+                          transform: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None,
                           available_now: bool = True) -> tuple[StreamingQuery, LatestDeliverySink]:
     sink = LatestDeliverySink(out_dir, transform)
     writer = (export_line_stream(spark, landing, files_per_batch).writeStream
@@ -139,7 +144,7 @@ def missing_ids_transform(players: DataFrame) -> Callable[[DataFrame], DataFrame
 # --------------------------------------------------------------------------
 
 def run_shot_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: str, checkpoint: str,
-                    files_per_batch: int = 8) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Stream export files into the clean shot table; returns the shots stored so far."""
     transform = clean_shots_transform(tables.teams(spark, data_dir), tables.players(spark, data_dir))
     query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
@@ -148,7 +153,7 @@ def run_shot_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: s
 
 
 def run_make_rate_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: str, checkpoint: str,
-                         files_per_batch: int = 8) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Stream per-file make counts; returns the current make rate by shot type and distance."""
     transform = make_rate_transform()
     query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
@@ -159,7 +164,7 @@ def run_make_rate_stream(spark: SparkSession, data_dir: str, landing: str, out_d
 
 
 def run_missing_ids_stream(spark: SparkSession, data_dir: str, landing: str, out_dir: str, checkpoint: str,
-                           files_per_batch: int = 8) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Stream per-file unnamed shooters; returns ids with their shots and first landing time."""
     transform = missing_ids_transform(tables.players(spark, data_dir))
     query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
@@ -169,7 +174,7 @@ def run_missing_ids_stream(spark: SparkSession, data_dir: str, landing: str, out
 
 
 def run_landed_lines_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 8) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Daily windowed counts of landed lines per delivery; returns lines, files and deliveries per day."""
     updates = f"{out_dir}/updates"
 

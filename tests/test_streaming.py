@@ -63,3 +63,12 @@ def test_every_delivery_layout_gives_the_batch_result(spark):
     assert rows(rates.toPandas()) == rows(reports.make_rate_by_context(spark, folder).select(*rates.columns).toPandas())
     ids = ingest.run_missing_ids_stream(spark, folder, landing, os.path.join(folder, "ids"), os.path.join(folder, "c3"), 1)
     assert {r[0] for r in ids.collect()} == {r[0] for r in missing_player_ids(spark, folder).select("player_id").collect()}
+
+
+def test_a_backlog_of_small_files_takes_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="courtside-backlog-")
+    lines = tables.shot_buckets(spark, data_dir("sf0.001"))
+    lines.repartition(20).write.parquet(os.path.join(work, "landing"))
+    days = ingest.run_landed_lines_stream(spark, os.path.join(work, "landing", "*.parquet"), os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    assert days.agg(F.sum("lines")).first()[0] == lines.count()
+    assert len([f for f in os.listdir(os.path.join(work, "out", "updates")) if f.startswith("batch_id=")]) == 1
