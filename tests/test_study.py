@@ -5,7 +5,7 @@ import os
 from courtside.plans import clusters, model, names, study
 from courtside.plans.seasons import SCREEN_SQL
 from courtside.plans.shots import CLEAN_SHOT_GROUPS_SQL
-from courtside.session import new_work_dir
+from courtside.session import cut_lineage, new_work_dir
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
 
@@ -29,12 +29,15 @@ def _times(folder):
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, found in os.walk(folder.removeprefix("file:")) for f in found}
 
 
-def test_study_counts_shots_of_each_stage_and_reruns_write_nothing(spark):
+def test_study_counts_shots_of_each_stage_and_reruns_write_nothing(spark, monkeypatch):
     folder, out = data_dir("odd"), new_work_dir(spark, "test-study")
+    kept = []
+    monkeypatch.setattr(study, "cut_lineage", lambda df: kept.append(df.columns) or cut_lineage(df))
     paths = study.run_study(spark, folder, out)
     found = [(r[0], r[1]) for r in names.recovered_names(spark, folder).collect()]
     sql = _years_sql(", ".join("({}, '{}')".format(i, n.replace("'", "''")) for i, n in found) or "(NULL, NULL)")
     assert_same(spark.read.parquet(paths["years"]), duck(folder, sql))
+    assert ["year", *model.ONE_HOT_COLUMNS, "w"] in kept and not [c for c in kept if "shots" in c]  # shots are stored once
     before = _times(out)
     assert study.run_study(spark, folder, out) == paths and _times(out) == before
 
