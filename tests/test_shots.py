@@ -10,6 +10,9 @@ from courtside.functions.recode import SHOT_CLOCK, recode
 from courtside.functions.season import season_type, season_year
 from courtside.operators.dedup import dedup_first, latest_delivery
 from courtside.operators.reshape import expand_attempts, shot_groups
+from courtside.plans import quality
+from courtside.plans.shots import enriched_lines
+from courtside.sources import tables
 from courtside.operators.relational import drop_columns, exclude_rows, lookup_join, reorder_columns
 
 PAIR = [("T", "m", "a")]
@@ -132,3 +135,20 @@ def test_expansion_regroups_to_the_emitted_counts(spark, pairs):
         if m is not None and a - m > 0:
             want[(i, "Miss")] = a - m
     assert got == want
+
+
+def test_lookups_are_broadcast_below_the_sessions_threshold(spark):
+    """Else all lines would be shuffled and sorted to get a name."""
+    lines = spark.createDataFrame([("2020-21_reg_x.csv", 1, 2, 7, 1), ("2020-21_reg_x.csv", 1, 2, None, 1)],
+                                  "file_name string, team_id long, opponent_team_id long, player_id long, period long")
+    teams = spark.createDataFrame([(1, "A", "a", 1)], "team_id long, team_name string, team_abbr string, source_row long")
+    players = spark.createDataFrame([(7, "P", 1)], "player_id long, player_name string, source_row long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        named = enriched_lines(lines, teams, players)
+        assert {(r["team"], r["opponent"], r["player"]) for r in named.collect()} == {("A", None, "P"), ("A", None, None)}
+        plan = named._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
