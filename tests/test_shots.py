@@ -152,3 +152,14 @@ def test_lookups_are_broadcast_below_the_sessions_threshold(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_repeated_lines_without_a_row_per_line(spark, tmp_path):
+    """Line numbers far apart, negative, missing and repeated; tasks keep bits, not a row for every number."""
+    numbers = [0, 63, 64, 64, -1, -1, None, 10**12, 10**12 + 1, *range(1000, 1500)]
+    rows = [("a", n, datetime(2024, 1, 2)) for n in numbers] + [("a", 5, datetime(2024, 1, 1)), ("b", None, datetime(2024, 1, 1))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, landed_at timestamp")
+    lines.write.parquet(tables.table_path(str(tmp_path), "shot_buckets"))
+    found = quality.duplicate_export_lines(spark, str(tmp_path))
+    assert {r["file_name"]: tuple(r)[1:2] + tuple(r)[3:] for r in found.collect()} == {"a": (2, 509, 506, 3), "b": (1, 1, 0, 1)}
+    assert "distinct" not in found._jdf.queryExecution().optimizedPlan().toString().replace("distinct_lines", "")
