@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from courtside.functions.labels import MAKE
 from courtside.functions.season import REG_SEASON
-from courtside.plans.shots import CLEAN_SHOT_GROUPS_SQL, clean_shot_groups
-from courtside.session import cut_lineage
+from courtside.plans.shots import CLEAN_SHOT_GROUPS_SQL, clean_shot_groups, name_lookups
+from courtside.session import reduced_side
 from courtside.sources import tables
 
 
@@ -145,16 +145,15 @@ def shooter_makes_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     expected value is the make rate of all shots of that kind.
     """
     context = ["year", "season_type", "attempt_type", "close_def_dist", "shot_clock", "touch_time", "dribble_range"]
-    shots = cut_lineage(clean_shot_groups(spark, data_dir, names=()).groupBy("player_id", *context).agg(
-        _weighted_count().alias("shots"), _weighted_count(_is_make()).alias("makes")))
-    average = cut_lineage(shots.groupBy(*context).agg((F.sum("makes") / F.sum("shots")).alias("_rate"))
-                          .select("_rate", *[F.col(c).alias(f"_{c}") for c in context]))
+    shots = clean_shot_groups(spark, data_dir, names=())
+    # There are few kinds of shots, so their rates go to the shots, and only totals of shooters are shuffled.
+    average = reduced_side(make_rate_table(shots, context).select(F.col("make_rate").alias("_rate"), *[F.col(c).alias(f"_{c}") for c in context]))
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in context])
     value = F.when(F.col("attempt_type") == "3", 3).when(F.col("attempt_type").isin("1", "2"), 2).otherwise(0)
     expected = F.col("shots") * F.col("_rate")
     return shots.join(average, same).groupBy("player_id", "year", "season_type").agg(
-        F.sum("shots").alias("attempts"), F.sum("makes").alias("makes"), F.sum(expected).alias("expected_makes"),
-        F.sum(F.col("makes") * value).alias("points"), F.sum(expected * value).alias("expected_points"))
+        _weighted_count().alias("attempts"), _weighted_count(_is_make()).alias("makes"), F.sum(expected).alias("expected_makes"),
+        _points().alias("points"), F.sum(expected * value).alias("expected_points"))
 
 
 def reconcile_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
