@@ -63,15 +63,18 @@ def defender_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_season_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, makes and points by shot type per shooter, season year and type."""
-    g = clean_shot_groups(spark, data_dir, names=("player",))
-    return (g.groupBy("player_id", "year", "season_type")
-             .agg(F.max("player").alias("player"),
-                  _weighted_count().alias("attempts"),
+    g = clean_shot_groups(spark, data_dir, names=())
+    # Names are added to the totals: text can't be kept in a hash aggregation, so all shots would be sorted for it.
+    totals = (g.groupBy("player_id", "year", "season_type")
+             .agg(_weighted_count().alias("attempts"),
                   _weighted_count(_is_make()).alias("makes"),
                   _weighted_count(F.col("attempt_type") == "1").alias("u10"),
                   _weighted_count(F.col("attempt_type") == "2").alias("o10"),
                   _weighted_count(F.col("attempt_type") == "3").alias("three"),
                   _points().alias("points")))
+    _, players = name_lookups(None, tables.players(spark, data_dir), ("player",))
+    return totals.join(players, "player_id", "left").select(
+        "player_id", "year", "season_type", F.col("player_name").alias("player"), "attempts", "makes", "u10", "o10", "three", "points")
 
 
 def team_shot_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,12 @@ def test_calibration(spark):
     assert (sum(r["shots"] for r in got), sum(r["makes"] for r in got)) == (test["w"].sum(), test.loc[test["make"].astype(bool), "w"].sum())
     assert all((r["tenth"] - 1) / 10 <= r["mean_probability"] <= r["tenth"] / 10 for r in got if r["shots"])
     assert all(r["mean_probability"] is None and r["make_rate"] is None for r in got if not r["shots"])
+
+
+def test_reports_of_shooters_shuffle_totals_only(spark):
+    """Shots are neither sorted for a name nor shuffled by what kind they are."""
+    totals, expected = (q(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+                        for q in (reports.player_season_shooting, reports.shooter_makes_vs_expected))
+    assert "SortAggregate" not in totals
+    assert "hashpartitioning(player_id" in expected and "hashpartitioning(player_id" in totals
+    assert not [x for x in expected.splitlines() if "hashpartitioning" in x and "close_def_dist" in x]
