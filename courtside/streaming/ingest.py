@@ -36,6 +36,8 @@ from courtside.sources import tables
 # Files of one micro-batch by size: a backlog of many small files takes few batches.
 BATCH_SIZE = 256 * 1024 * 1024
 FILE = "file_name"
+# Partitions of a stream's state with one row per delivery; every batch runs a task and writes files for each.
+STATE_PARTITIONS = 8
 DELIVERY = [FILE, "landed_at"]
 _MANIFEST = "file_name string, landed_at timestamp, batch_id long"
 
@@ -185,8 +187,16 @@ def run_landed_lines_stream(spark: SparkSession, landing: str, out_dir: str, che
     counts = (export_line_stream(spark, landing, files_per_batch)
               .groupBy(F.window("landed_at", "1 day").alias("day"), FILE, "landed_at")
               .agg(F.count(F.lit(1)).alias("lines")))
-    query = (counts.writeStream.outputMode("update").foreachBatch(write_updates)
-                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write_updates)
+                    .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    # A stream takes over the settings that hold when it starts.
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions, None)
+    spark.conf.set(partitions, STATE_PARTITIONS)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.unset(partitions) if before is None else spark.conf.set(partitions, before)
     query.awaitTermination()
     if not _exists(spark, updates):
         return spark.createDataFrame([], "day_start timestamp, lines bigint, files bigint, deliveries bigint")
