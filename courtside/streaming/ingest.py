@@ -21,13 +21,14 @@ window, no watermark so nothing is dropped as late) written in update mode.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.functions.labels import MAKE
+from courtside.functions.recode import COUNT_COLUMNS
 from courtside.operators.reshape import expand_counts, shot_groups
 from courtside.plans.shots import SHOT_COLUMNS, enriched_lines, first_players, name_lookups, recode_shot_columns
 from courtside.session import reduced_side
@@ -94,9 +95,10 @@ class LatestDeliverySink:
 
 def start_latest_delivery(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                           transform: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None,
-                          available_now: bool = True) -> tuple[StreamingQuery, LatestDeliverySink]:
+                          available_now: bool = True, columns: Sequence[str] = ("*",)) -> tuple[StreamingQuery, LatestDeliverySink]:
+    """Start the stream into a :class:`LatestDeliverySink`; only ``columns`` are read from the files."""
     sink = LatestDeliverySink(out_dir, transform)
-    writer = (export_line_stream(spark, landing, files_per_batch).writeStream
+    writer = (export_line_stream(spark, landing, files_per_batch).select(*columns).writeStream
               .foreachBatch(sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start(), sink
@@ -169,7 +171,8 @@ def run_missing_ids_stream(spark: SparkSession, data_dir: str, landing: str, out
                            files_per_batch: int | None = None) -> DataFrame:
     """Stream per-file unnamed shooters; returns ids with their shots and first landing time."""
     transform = missing_ids_transform(tables.players(spark, data_dir))
-    query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
+    query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch,
+                                        columns=[*DELIVERY, "player_id", *COUNT_COLUMNS])
     query.awaitTermination()
     return (sink.read(spark).groupBy("player_id")
                 .agg(F.sum("shots").alias("shots"), F.min("landed_at").alias("first_landed_at")))

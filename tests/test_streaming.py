@@ -72,3 +72,26 @@ def test_a_backlog_of_small_files_takes_one_batch(spark):
     days = ingest.run_landed_lines_stream(spark, os.path.join(work, "landing", "*.parquet"), os.path.join(work, "out"), os.path.join(work, "ckpt"))
     assert days.agg(F.sum("lines")).first()[0] == lines.count()
     assert len([f for f in os.listdir(os.path.join(work, "out", "updates")) if f.startswith("batch_id=")]) == 1
+
+
+def test_streams_read_and_keep_little(spark, tmp_path):
+    """Counts read only their columns, and a state with a row per delivery has few partitions."""
+    folder, landing = data_dir("sf0.001"), f"{data_dir('sf0.001')}/shot_*.parquet"
+    seen = []
+
+    def transform(lines):
+        seen.append(lines.columns)
+        return lines.select(*ingest.DELIVERY)
+
+    query, _ = ingest.start_latest_delivery(spark, landing, f"{tmp_path}/a", f"{tmp_path}/b", transform, columns=[*ingest.DELIVERY, "player_id"])
+    query.awaitTermination()
+    assert seen[0] == [*ingest.DELIVERY, "player_id"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        days = ingest.run_landed_lines_stream(spark, landing, f"{tmp_path}/c", f"{tmp_path}/d")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert days.agg(F.sum("lines")).first()[0] == tables.shot_buckets(spark, folder).count()
+    assert len([d for d in os.listdir(f"{tmp_path}/d/state/0") if d.isdigit()]) == ingest.STATE_PARTITIONS
