@@ -36,9 +36,9 @@ from courtside.sources import tables
 
 # Files of one micro-batch by size: a backlog of many small files takes few batches.
 BATCH_SIZE = 256 * 1024 * 1024
-FILE = "file_name"
 # Partitions of a stream's state with one row per delivery; every batch runs a task and writes files for each.
 STATE_PARTITIONS = 8
+FILE = "file_name"
 DELIVERY = [FILE, "landed_at"]
 _MANIFEST = "file_name string, landed_at timestamp, batch_id long"
 
@@ -160,7 +160,8 @@ def run_make_rate_stream(spark: SparkSession, data_dir: str, landing: str, out_d
                          files_per_batch: int | None = None) -> DataFrame:
     """Stream per-file make counts; returns the current make rate by shot type and distance."""
     transform = make_rate_transform()
-    query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch)
+    query, sink = start_latest_delivery(spark, landing, out_dir, checkpoint, transform, files_per_batch,
+                                        columns=[*DELIVERY, "period", "close_def_dist", *COUNT_COLUMNS])
     query.awaitTermination()
     return (sink.read(spark).groupBy("attempt_type", "close_def_dist")
                 .agg(F.sum("shots").alias("shots"), F.sum("makes").alias("makes"))
