@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import Phase, given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from courtside.operators.clustering import elbow_curve, kmeans
 from courtside.operators.hierarchy import cut_tree, dendrogram_table, scout_block, ward_linkage
-from courtside.operators.neighbours import nearest_pivot, nearest_rows
+from courtside.operators.neighbours import nearest_pivot, nearest_rows, sample_pivots
 from courtside.plans.clusters import cut_scores
 from courtside.plans.seasons import drop_collinear
 
@@ -181,3 +182,19 @@ def test_collinear_features_are_dropped_one_by_one():
     r |= {(b, a): v for (a, b), v in r.items()}
     assert drop_collinear(r, list("abcde")) == [
         ("a", True, None, 0, None), ("b", False, 1, 2, "c"), ("c", True, None, 0, None), ("d", True, None, 0, None), ("e", False, 2, 1, "d")]
+
+
+def test_tree_tables_never_pass_through_the_driver(spark):
+    """Joins of tables that grow with the points aren't broadcast, however small the tables are."""
+    df, cols = _points(spark, np.random.default_rng(5).normal(size=(40, 2)))
+    tree = ward_linkage(df, "id", cols)
+    for found in (tree, cut_tree(tree, df, "id", 1.0), dendrogram_table(tree, df, "id")):
+        joins = [x for x in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "BroadcastHashJoin" in x]
+        assert all("_part" in x for x in joins)  # one row per partition
+
+
+def test_pivots_are_the_points_with_the_smallest_hashes(spark):
+    df = spark.range(3000).selectExpr("id", "array(double(id)) AS c")
+    order = [r["id"] for r in df.orderBy(F.xxhash64(F.lit(3), "id")).limit(30).collect()]
+    assert sample_pivots(df, "id", "c", 3000, 100, 3)[:, 0].tolist() == order
+    assert len(sample_pivots(df.limit(4), "id", "c", 3000, 100, 3)) == 4
