@@ -9,6 +9,8 @@ extended to the windows of the item around it and compared word by word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +21,37 @@ SPAN_WORDS = 10
 GRAM_WORDS = 5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# The low bits of a kept hash hold its position, modulo a power of two of at least this size.
-_PLACES = 16
+# The low bits of a kept hash hold its place in the text: as many as the longest array needs.
+_PLACE = (1 << 31) - 1
 
 
 def words(text: str) -> Column:
     """Words of a text: ASCII letters in lower case, digits and all characters beyond ASCII."""
-    lowered = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), _UPPER, _LOWER)
+    text = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    # Both give the same for ASCII texts, but translating looks up every single character.
+    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", -1), "")
 
 
-def _places(span: int, gram: int) -> int:
-    """Positions to tell apart: those of the k-grams in one window."""
-    return max(_PLACES, 1 << (span - gram).bit_length())
+def _over_runs(rows: DataFrame, name: str, length: int, join: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace every element of the array ``name`` by what ``join`` makes of the ``length`` elements from there on.
+
+    Runs double in length with each pass, and the last two may overlap.  Values of
+    runs that reach beyond the end have no meaning.
+    """
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        rows = rows.withColumn(name, F.zip_with(name, F.slice(name, step + 1, F.size(name)), lambda a, b: join(a, b)))
+        done += step
+    return rows
 
 
-def _gram_hash(part: Column, places: int = _PLACES) -> Column:
-    return F.xxhash64(part).bitwiseAND(F.lit(-places))
+def _grams(rows: DataFrame, words: str, gram: int) -> DataFrame:
+    """Add ``grams``: the hash of every k-gram of ``words``, with its place (from 0) in the low bits."""
+    hashed = _over_runs(rows.withColumn("grams", F.transform(words, lambda w: F.xxhash64(w))), "grams", gram, F.xxhash64)
+    placed = F.transform("grams", lambda h, i: h.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long")))
+    return hashed.withColumn("grams", F.slice(placed, 1, F.greatest(F.size(words) - gram + 1, F.lit(0))))
 
 
 def _identity(part: Column) -> Column:
@@ -43,50 +59,38 @@ def _identity(part: Column) -> Column:
     return F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit("window"), part).alias("b"))
 
 
-def benchmark_windows(benchmark: DataFrame, span: int, gram: int) -> DataFrame:
-    """Every distinct window of the items: ``length``, ``id``, ``items``, and the ``hash`` at ``offset`` to look for.
+def benchmark_windows(benchmark: DataFrame, span: int) -> DataFrame:
+    """Every distinct ``window`` of the items, with its ``length``, ``id`` and ``items``.
 
-    An item shorter than ``span`` words is one window, hashed as a whole.
+    An item shorter than ``span`` words is one window.
     """
     length = F.least(F.size("words"), F.lit(span))
-    windows = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), words("text").alias("words"))
-               .where(F.size("words") > 0)
-               .select("item_id", "words", length.alias("length"),
-                       F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)).alias("start"))
-               .select("item_id", "length", F.slice("words", F.col("start"), F.col("length")).alias("window"))
-               .groupBy("window", "length").agg(F.collect_set("item_id").alias("items")))
-    grams = F.transform(F.sequence(F.lit(0), F.lit(span - gram)), lambda i: F.struct(
-        i.alias("offset"), _gram_hash(F.slice("window", i + 1, gram), _places(span, gram)).alias("hash")))
-    whole = F.array(F.struct(F.lit(0).alias("offset"), _gram_hash(F.col("window")).alias("hash")))
-    anchored = windows.withColumn("grams", F.when(F.col("length") == span, grams).otherwise(whole))
-    least = F.array_min(F.transform("grams", lambda g: g["hash"]))
-    return anchored.select("length", _identity(F.col("window")).alias("id"), "items",
-                           F.inline(F.filter("grams", lambda g: g["hash"] == least)))
+    return (benchmark.select(F.col("item_id").cast("string").alias("item_id"), words("text").alias("words"))
+            .where(F.size("words") > 0)
+            .select("item_id", "words", length.alias("length"),
+                    F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)).alias("start"))
+            .select("item_id", "length", F.slice("words", F.col("start"), F.col("length")).alias("window"))
+            .groupBy("window", "length").agg(F.collect_set("item_id").alias("items"))
+            .withColumn("id", _identity(F.col("window"))))
+
+
+def window_hashes(windows: DataFrame, gram: int) -> DataFrame:
+    """``length``, ``id`` and ``items`` of every window, and the ``hash`` at ``offset`` to look for."""
+    least = F.array_min("grams").bitwiseAND(F.lit(~_PLACE))
+    grams = _grams(windows, "window", gram).withColumn("least", least)
+    return (grams.select("length", "id", "items", "least", F.explode("grams").alias("kept"))
+            .where(F.col("kept").bitwiseAND(F.lit(~_PLACE)) == F.col("least"))
+            .select("length", "id", "items", F.col("kept").bitwiseAND(F.lit(_PLACE)).cast("int").alias("offset"), F.col("least").alias("hash")))
 
 
 def kept_hashes(docs: DataFrame, span: int, gram: int) -> DataFrame:
     """``doc_id``, ``position`` (from 1) and ``hash`` of the k-grams that winnowing keeps."""
-    width, places = span - gram + 1, _places(span, gram)
-    grams = docs.select("doc_id", words("text").alias("words")).where(F.size("words") >= span).select(
-        "doc_id", F.transform(F.sequence(F.lit(1), F.size("words") - gram + 1), lambda i: _gram_hash(
-            F.slice("words", i, gram), places).bitwiseOR(F.pmod(i, F.lit(places)).cast("long"))).alias("grams"))
-    least = grams.select("doc_id", F.transform(F.sequence(F.lit(1), F.size("grams") - width + 1),
-                                               lambda i: F.array_min(F.slice("grams", i, width))).alias("least"))
-    # A window that keeps the same k-gram as the one before it adds nothing.
-    news = F.transform("least", lambda x, i: F.when((i == 0) | (x != F.get("least", F.greatest(i - 1, F.lit(0)))), x))
-    at = F.col("window") + 1
-    place = F.col("kept").bitwiseAND(F.lit(places - 1)).cast("int")
-    return (least.select("doc_id", F.posexplode(news).alias("window", "kept")).where("kept is not null")
-            .select("doc_id", (at + F.pmod(place - at, F.lit(places))).alias("position"),
-                    F.col("kept").bitwiseAND(F.lit(-places)).alias("hash")))
-
-
-def _all_hashes(docs: DataFrame, length: int) -> DataFrame:
-    """The same for every run of ``length`` words, to find items of that many words."""
-    return docs.select("doc_id", words("text").alias("words")).where(F.size("words") >= length).select(
-        "doc_id", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("words") - length + 1),
-                                           lambda i: _gram_hash(F.slice("words", i, length)))).alias("at", "hash")
-    ).select("doc_id", (F.col("at") + 1).alias("position"), "hash")
+    grams = _grams(docs.select("doc_id", words("text").alias("words")), "words", gram)
+    least = _over_runs(grams.select("doc_id", "grams"), "grams", span - gram + 1, F.least)
+    windows = F.slice("grams", 1, F.greatest(F.size("grams") - (span - gram), F.lit(0)))
+    return (least.select("doc_id", F.explode(F.array_distinct(windows)).alias("kept"))
+            .select("doc_id", (F.col("kept").bitwiseAND(F.lit(_PLACE)) + 1).cast("int").alias("position"),
+                    F.col("kept").bitwiseAND(F.lit(~_PLACE)).alias("hash")))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
@@ -100,12 +104,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WORDS
     empty benchmark gives no hits.
     """
     docs = docs.select("doc_id", "text")
-    windows = cut_lineage(benchmark_windows(benchmark, span, gram))
+    windows = cut_lineage(benchmark_windows(benchmark, span))
     lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most `span` numbers
-    found = kept_hashes(docs, span, gram).join(windows.where(F.col("length") == span), "hash")
-    for length in lengths:
-        if length < span:
-            found = found.union(_all_hashes(docs, length).join(windows.where(F.col("length") == length), "hash"))
+    found = None
+    for length in lengths or [span]:
+        k = min(gram, length)
+        wanted = cut_lineage(window_hashes(windows.where(F.col("length") == length), k))
+        some = kept_hashes(docs, length, k).join(wanted, "hash")
+        found = some if found is None else found.unionByName(some)
     start = F.col("position") - F.col("offset")
     candidates = cut_lineage(found.where(start > 0).groupBy(F.col("doc_id").alias("_doc_id")).agg(
         F.collect_set(F.struct(start.alias("start"), "length", "id", "items")).alias("_candidates")))
