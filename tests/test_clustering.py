@@ -6,6 +6,7 @@ import pytest
 from hypothesis import Phase, given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from courtside.operators import hierarchy
 from courtside.operators.clustering import elbow_curve, kmeans
 from courtside.operators.hierarchy import cut_tree, dendrogram_table, scout_block, ward_linkage
 from courtside.operators.neighbours import nearest_pivot, nearest_rows, sample_pivots
@@ -119,6 +120,21 @@ def test_ward_gives_n_minus_one_monotone_merges(spark, n, seed):
     assert labels["cluster"].nunique() == n - int((tree["height"] <= 1.5).sum())
 
 
+def test_ward_rounds_are_few_and_store_two_tables_each(spark, monkeypatch):
+    x = np.random.default_rng(8).normal(size=(1500, 3))
+    df, cols = _points(spark, x)
+    stored, rounds = [], []
+    store, sample = hierarchy.cut_lineage, hierarchy.sample_pivots
+    monkeypatch.setattr(hierarchy, "cut_lineage", lambda rows: stored.append(1) or store(rows))
+    monkeypatch.setattr(hierarchy, "sample_pivots", lambda *args: rounds.append(1) or sample(*args))
+    whole = ward_linkage(df, "id", cols).toPandas()
+    assert len(rounds) == 1 and len(whole) == 1499
+    stored.clear(), rounds.clear()
+    dealt = ward_linkage(df, "id", cols, block_rows=150).toPandas()
+    assert 1 < len(rounds) < 10 and len(stored) <= 2 * len(rounds) + 5
+    assert np.allclose(np.sort(dealt["height"]), np.sort(whole["height"]), rtol=1e-9)
+
+
 def test_ward_block_skips_distant_blocks():
     """Only blocks near a dividing plane are visited, and what is skipped is never nearer than the bound."""
     draw = np.random.default_rng(3)
