@@ -119,8 +119,10 @@ def test_playoff_shots_are_scored_by_the_stored_model(spark):
     assert all(0 <= r["expected_makes"] <= r["shots"] and 0 <= r["predicted_right"] <= r["shots"] for r in got)
 
 
-def test_backtest_counts(spark):
-    """Counts equal those of the model rows, and every judged year has earlier ones."""
+def test_backtest_counts(spark, monkeypatch):
+    """Counts equal those of the model rows, and every judged year has earlier ones; trees learn from stored rows."""
+    fit, plans = model.fit_trees, []
+    monkeypatch.setattr(model, "fit_trees", lambda rows, *args: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or fit(rows, *args))
     folder = data_dir("sf0.001")
     rows = {r["year"]: (r["n"], r["makes"]) for r in model.model_groups(spark, folder).where("year is not null").groupBy("year").agg(
         F.sum("w").alias("n"), F.sum(F.when(F.col("make"), F.col("w")).otherwise(0)).alias("makes")).collect()}
@@ -130,3 +132,4 @@ def test_backtest_counts(spark):
     for year, r in got.items():
         assert (r["train_rows"], r["test_rows"], r["test_makes"]) == (sum(rows[y][0] for y in years if y < year), *rows[year])
         assert 0 <= r["accuracy"] <= 1 and 0 <= r["expected_makes"] <= r["test_rows"] and r["log_loss"] > 0
+    assert len(plans) == len(got) and not any("Exchange" in plan for plan in plans)
